@@ -7,6 +7,7 @@ import decimal
 import glob
 import math
 import os
+from collections import Counter
 
 import duckdb
 
@@ -59,7 +60,8 @@ def assert_same(df, con, sql: str, name: str = "") -> None:
     assert df.columns == cols, f"{name}: columns {df.columns} != {cols}"
     got = spark_rows(df)
     if got != expected:
-        extra = [r for r in got if r not in expected][:5]
-        missing = [r for r in expected if r not in got][:5]
+        have, want = Counter(got), Counter(expected)
+        extra = list((have - want).elements())[:5]
+        missing = list((want - have).elements())[:5]
         raise AssertionError(f"{name}: {len(got)} rows vs {len(expected)} expected; "
                              f"unexpected {extra}; missing {missing}")
