@@ -101,16 +101,31 @@ def stars_weather(fact: DataFrame, temperature: DataFrame, precipitation: DataFr
         "stars", "min", "max", "precipitation", "precipitation_normal")
 
 
-def weather_report(fact: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Business name, user name, stars (from the review dimension) and the day's weather."""
-    rated = _weather(fact.select("business_id", "user_id", "review_id", "date"),
+def weather_report(review: DataFrame, users: DataFrame, businesses: DataFrame,
+                   dims: dict[str, DataFrame]) -> DataFrame:
+    """Business name, user name, stars (from the review dimension) and the day's weather.
+
+    The rows are those of the review fact (reviews with a known user and
+    business) combined with the weather, business, user and review
+    dimensions.  Inner joins commute, so the fact's own joins are interleaved
+    with the report's to keep same-key joins adjacent: weather first (small,
+    broadcast), then the business keys and business dimension (one shuffle
+    on business_id), the user keys and user dimension (one shuffle on
+    user_id), and the review dimension.  At scale that is three shuffles of
+    the large side instead of five.
+    """
+    rated = _weather(review.select("business_id", "user_id", "review_id", "date"),
                      dims["dim_temperature"], dims["dim_precipitation"])
+    bk = businesses.select(F.col("business_id").alias("_bk"))
+    uk = users.select(F.col("user_id").alias("_uk"))
     b = dims["dim_business"].select(F.col("business_id").alias("_b_id"), F.col("name").alias("business_name"))
     u = dims["dim_user"].select(F.col("user_id").alias("_u_id"), F.col("name").alias("user_name"))
     r = dims["dim_review"].select(F.col("review_id").alias("_r_id"), F.col("stars"))
-    return (rated.join(b, F.col("business_id") == F.col("_b_id"))
-            .join(r, F.col("review_id") == F.col("_r_id"))
+    return (rated.join(bk, F.col("business_id") == F.col("_bk"))
+            .join(b, F.col("business_id") == F.col("_b_id"))
+            .join(uk, F.col("user_id") == F.col("_uk"))
             .join(u, F.col("user_id") == F.col("_u_id"))
+            .join(r, F.col("review_id") == F.col("_r_id"))
             .select("business_name", "user_name", "stars", "min", "max", "precipitation",
                     "precipitation_normal"))
 
@@ -360,8 +375,10 @@ def _dims(store: ReviewStore, *names: str) -> dict[str, DataFrame]:
 
 def weather_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     store = ReviewStore(spark, source_dir)
-    return weather_report(store.fact(), _dims(store, "dim_business", "dim_user", "dim_review",
-                                              "dim_temperature", "dim_precipitation"))
+    return weather_report(store.table("review", FACT_COLUMNS), store.table("reviewer", ["user_id"]),
+                          store.table("business", ["business_id"]),
+                          _dims(store, "dim_business", "dim_user", "dim_review",
+                                "dim_temperature", "dim_precipitation"))
 
 
 def _stars_weather(store: ReviewStore) -> DataFrame:
