@@ -9,9 +9,9 @@ wide fact table.
 Semantics kept on purpose: the fact reads the operational tables, not the
 dimensions; protocol is matched on ``step_id`` (not its key), so a repeated
 step multiplies facts; floor and building come from the room, not from the
-schedule row.  ``fact_as_written`` reproduces the source statement, whose
-complex table has no join condition (every fact pairs with every complex);
-``cleaning_fact`` joins each building to its own complex.
+schedule row.  With ``join_complex=False`` the complex table gets no join
+condition, so every fact pairs with every complex (the fact as originally
+specified); the default joins each building to its own complex.
 
 Scale notes.  The dimension side of the fact is assembled first: rooms are
 joined to floors, buildings and complexes (all far smaller than the
@@ -122,7 +122,7 @@ def _room_hierarchy(ods: Mapping[str, DataFrame], join_complex: bool) -> DataFra
              .join(fa, F.col("_r_building") == F.col("building_id")))
     if join_complex:
         return rooms.join(c, F.col("_fa_complex") == F.col("complex_id"))
-    # As written in the source: no condition, every room row pairs with every complex.
+    # No condition: every room row pairs with every complex.
     return rooms.crossJoin(c)
 
 
