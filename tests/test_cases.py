@@ -126,3 +126,21 @@ def test_reviews_repeated_user_doubles_fact_and_readings_multiply(spark):
                                   "date date, min bigint, max bigint, normal_min bigint, normal_max bigint")
     dim_review = reviews.build_dimension(review, ["review_id", "date", "stars"])
     assert reviews.review_temperature(dim_review, temps).count() == 2
+
+
+def test_hr_lookups_ignore_row_order_and_repeats(spark):
+    stg = staging(spark, BASE)
+    once = hr.HrModel(stg)
+    doubled = hr.HrModel(stg.unionByName(stg).repartition(5).sortWithinPartitions(F.rand(1)))
+    for name in ("job", "education_level", "location", "state", "city", "address", "dept", "emp"):
+        assert sorted(once.table(name).collect()) == sorted(doubled.table(name).collect()), name
+
+
+def test_hr_second_refresh_stores_the_same_tables(spark, scratch_dir):
+    from starforge.sources.store import TableStore
+    store = TableStore(spark, scratch_dir)
+    hr.refresh_warehouse(spark, staging(spark, BASE), scratch_dir)
+    first = {n: sorted(store.read(n).collect()) for n in hr.TABLES}
+    hr.refresh_warehouse(spark, staging(spark, BASE), scratch_dir)
+    assert {n: sorted(store.read(n).collect()) for n in hr.TABLES} == first
+    assert store.versions("emp").count() == 2
