@@ -144,3 +144,15 @@ def test_hr_second_refresh_stores_the_same_tables(spark, scratch_dir):
     hr.refresh_warehouse(spark, staging(spark, BASE), scratch_dir)
     assert {n: sorted(store.read(n).collect()) for n in hr.TABLES} == first
     assert store.versions("emp").count() == 2
+
+
+def test_checkin_lists_split_trim_and_parse(spark):
+    # Made-up check-in lists with blanks, empty pieces, a bad piece, an impossible date and a repeat.
+    rows = [("b1", "2020-01-02 03:04:05, 2020-01-02 03:04:05,,  2021-12-31 23:59:59 "),
+            ("b2", "not a time, 2020-02-30 10:00:00, , 2020-1-2 3:4:5")]
+    dim = spark.createDataFrame(rows, "business_id string, dates string")
+    got = [(r[0], r[1]) for r in reviews.checkin_times(dim).collect()]
+    ts = dt.datetime
+    assert sorted(got, key=str) == sorted([
+        ("b1", ts(2020, 1, 2, 3, 4, 5)), ("b1", ts(2020, 1, 2, 3, 4, 5)), ("b1", ts(2021, 12, 31, 23, 59, 59)),
+        ("b2", None), ("b2", None), ("b2", None)], key=str)
