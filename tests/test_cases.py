@@ -156,3 +156,19 @@ def test_checkin_lists_split_trim_and_parse(spark):
     assert sorted(got, key=str) == sorted([
         ("b1", ts(2020, 1, 2, 3, 4, 5)), ("b1", ts(2020, 1, 2, 3, 4, 5)), ("b1", ts(2021, 12, 31, 23, 59, 59)),
         ("b2", None), ("b2", None), ("b2", None)], key=str)
+
+
+def test_weather_coverage_labels_and_top_business_ties(spark):
+    fact = spark.createDataFrame(
+        [("b2", "u", "r1", 5, D(2020, 1, 1)), ("b1", "u", "r2", 4, D(2020, 1, 2)),
+         ("b1", "u", "r3", 3, D(2020, 1, 3)), ("b2", "u", "r4", 3, D(2020, 1, 4))],
+        "business_id string, user_id string, review_id string, stars bigint, date date")
+    temps = spark.createDataFrame([(D(2020, 1, 1), 1, 2, 3, 4), (D(2020, 1, 3), 1, 2, 3, 4)],
+                                  "date date, min bigint, max bigint, normal_min bigint, normal_max bigint")
+    precs = spark.createDataFrame([(D(2020, 1, 1), "T", "0.1"), (D(2020, 1, 2), "0.00", "0.1")],
+                                  "date date, precipitation string, precipitation_normal string")
+    got = {r["date"]: (r["missing"], r["fact_rows"]) for r in reviews.weather_coverage(fact, temps, precs).collect()}
+    assert got == {D(2020, 1, 2): ("temperature", 1), D(2020, 1, 3): ("precipitation", 1),
+                   D(2020, 1, 4): ("both", 1)}
+    top = [tuple(r) for r in reviews.top_businesses(fact, limit=1).collect()]
+    assert top == [(1, "b1", 2)]
