@@ -172,3 +172,13 @@ def test_weather_coverage_labels_and_top_business_ties(spark):
                    D(2020, 1, 4): ("both", 1)}
     top = [tuple(r) for r in reviews.top_businesses(fact, limit=1).collect()]
     assert top == [(1, "b1", 2)]
+
+
+def test_staging_quarantine_rules(spark):
+    rows = BASE + [BASE[0], (None, "Ed", "Analyst", "IT", "Ada", D(2017, 1, 1), D(2100, 1, 1), "A")]
+    stg = staging(spark, rows).withColumn(
+        "state", F.when(F.col("emp_nm") == "Cy", F.lit("ABC")).otherwise(F.col("state")))
+    from collections import Counter
+    got = Counter((r["emp_id"], r["rule"]) for r in hr.staging_violations(stg).collect())
+    assert got == Counter([("E1", "repeated_key"), ("E1", "repeated_key"), (None, "null_key"),
+                           ("E3", "too_long:state")])
