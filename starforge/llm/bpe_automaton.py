@@ -34,6 +34,8 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 REMEMBERED = 600_000
 #: Letters by which the tokens at a place are remembered.
 WINDOW = 8
+#: Longest word that is read by recursion.
+SHORT = 64
 _NEVER = 1 << 60
 
 
@@ -62,7 +64,8 @@ class BpeAutomaton(dict):
         self.lasts = dict(self.firsts)
         self.closed: dict[int, dict[int, int]] = {}  # u: {v: the merge after which v no longer follows u}
         self.arcs: dict[tuple[int, int], bool] = {}
-        self.starts: dict[str, list[tuple[int, int]]] = {}
+        self.paths: dict[tuple[int, str], tuple[int, ...] | None] = {}
+        self.starts: dict[str, tuple[tuple[int, int], ...]] = {}
         reached = {i for token, i in ids.items() if len(token) == 1}
         for time, merge in enumerate(spec["model"]["merges"]):
             u, v = (ids[part] for part in (merge.split(" ") if isinstance(merge, str) else merge))
@@ -100,11 +103,37 @@ class BpeAutomaton(dict):
     def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = found = tuple(self._spell(word if word.isascii() else word.encode().decode("latin-1")))
+        letters = word if word.isascii() else word.encode().decode("latin-1")
+        self[word] = found = self._read(None, letters) if len(letters) <= SHORT else tuple(self._spell(letters))
         return found
 
+    def _read(self, state: int | None, rest: str) -> tuple[int, ...] | None:
+        """The path that spells ``rest`` from the state after a token (None: from the start), if there is one.
+
+        States and rests recur in many words, so most new words need a step or two.
+        """
+        for token, length in self.starts.get(rest[:WINDOW]) or self._starts(rest, 0):
+            if state is not None:
+                arc = state, token
+                open_ = self.arcs.get(arc)
+                if open_ is None:
+                    open_ = self.arcs[arc] = self._follows(*arc)
+                if not open_:
+                    continue
+            if length == len(rest):
+                return (token,)
+            after = token, rest[length:]
+            path = self.paths.get(after, after)
+            if path is after:
+                if len(self.paths) >= REMEMBERED:
+                    self.paths.clear()
+                path = self.paths[after] = self._read(*after)
+            if path is not None:
+                return token, *path
+        return None
+
     def _spell(self, word: str) -> list[int]:
-        """The one accepted path that spells ``word``."""
+        """The one accepted path that spells ``word``, which can be very long."""
         if word in self.tokens:
             return [self.tokens[word]]
         arcs, starts = self.arcs, self.starts
@@ -133,12 +162,12 @@ class BpeAutomaton(dict):
                 at = ends[-1]
         return path
 
-    def _starts(self, word: str, at: int) -> list[tuple[int, int]]:
+    def _starts(self, word: str, at: int) -> tuple[tuple[int, int], ...]:
         """Tokens that ``word`` holds at ``at``, and their lengths, longest first."""
         ahead = word[at:at + self.longest]
         reach = self.trie.longest_prefix(ahead)
-        found = [(self.tokens[ahead[:n]], n) for n in range(reach, 0, -1) if ahead[:n] in self.tokens]
-        if reach < WINDOW or len(ahead) <= WINDOW:  # what follows the window makes no difference
+        found = tuple((self.tokens[ahead[:n]], n) for n in range(reach, 0, -1) if ahead[:n] in self.tokens)
+        if reach < WINDOW:  # what follows the window makes no difference
             if len(self.starts) >= REMEMBERED:
                 self.starts.clear()
             self.starts[ahead[:WINDOW]] = found
@@ -163,7 +192,8 @@ class BpeAutomaton(dict):
 def automaton(tokenizer: str) -> BpeAutomaton:
     """One automaton for each process and tokenizer."""
     made = BpeAutomaton(tokenizer)
-    gc.freeze()  # it stays, so the collector needn't go through it again and again
+    gc.freeze()  # it stays, and what it remembers has no cycles, so the collector needn't come often
+    gc.set_threshold(100_000, 20, 20)
     return made
 
 
