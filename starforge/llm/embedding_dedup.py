@@ -110,7 +110,10 @@ def range_search(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, grap
         flat = (query * size + node)[node >= 0]
         flat = np.unique(flat[~seen.ravel()[flat]])
         seen.ravel()[flat] = True
-        near = np.einsum("ij,ij->i", queries[flat // size], vectors[flat % size])
+        near = np.empty(len(flat))
+        for at in range(0, len(flat), 1 << 14):
+            part = flat[at:at + (1 << 14)]
+            near[at:at + (1 << 14)] = np.einsum("ij,ij->i", queries[part // size], vectors[part % size])
         hits.append(flat[near >= threshold])
         return flat, near
 
