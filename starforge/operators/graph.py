@@ -17,32 +17,23 @@ from starforge.session import checkpoint_root
 
 
 def ancestors(edges: DataFrame, child: str = "emp_id", parent: str = "mgr_id",
-              ancestor: str = "ancestor_id", max_rounds: int = 10_000) -> DataFrame:
+              ancestor: str = "ancestor_id") -> DataFrame:
     """All (child, ancestor, depth) pairs reachable over ``edges``, depth = shortest chain.
 
     ``edges`` holds (child, parent) rows; NULL parents and repeats are ignored.
+    The walk ends by itself, at any depth: a round keeps only new pairs.
     """
     checkpoint_root(edges.sparkSession)
     links = (edges.select(F.col(child).alias("_c"), F.col(parent).alias("_p"))
              .filter(F.col("_c").isNotNull() & F.col("_p").isNotNull()).distinct()
              .checkpoint(eager=True))
-    frontier = links.select(F.col("_c").alias(child), F.col("_p").alias(ancestor),
-                            F.lit(1).alias("depth"))
-    found = frontier.checkpoint(eager=True)
-    frontier = found
+    found = new = links.select(F.col("_c").alias(child), F.col("_p").alias(ancestor), F.lit(1).alias("depth"))
     depth = 1
-    while depth < max_rounds:
-        step = (frontier.join(links, frontier[ancestor] == links["_c"])
-                .select(frontier[child], links["_p"].alias(ancestor))
-                .distinct())
+    while not new.isEmpty():
+        depth += 1
+        step = new.join(links, F.col(ancestor) == F.col("_c")).select(child, F.col("_p").alias(ancestor)).distinct()
         new = (step.join(found.select(child, ancestor), [child, ancestor], "left_anti")
-               .select(child, ancestor, F.lit(depth + 1).alias("depth"))
+               .select(child, ancestor, F.lit(depth).alias("depth"))
                .checkpoint(eager=True))
-        if new.isEmpty():
-            break
-        found = found.unionByName(new).checkpoint(eager=True)
-        frontier = new
-        depth += 1
-    else:
-        raise RuntimeError(f"parent chain deeper than {max_rounds} levels")
+        found = found.unionByName(new)
     return found

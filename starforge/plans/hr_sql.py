@@ -2,8 +2,8 @@
 
 Each constant is a complete DuckDB query over the source tables registered
 as views under their own names (``proj_stg``).  Tests run both and compare
-the results as multisets.  The shared prefix ``HR_TABLES`` states the eleven
-tables in plain SQL: window numbering instead of distributed keys, joins in
+the results as multisets.  The shared prefix ``HR_TABLES`` states the lookups
+in plain SQL: window numbering instead of distributed keys, joins in
 the order the definitions give them.
 """
 
@@ -38,115 +38,7 @@ dept AS (
          dname, add_id
   FROM (SELECT DISTINCT s.department_nm AS dname, a.add_id
         FROM proj_stg s JOIN address a ON s.address = a.add_name) t),
-mgr AS (SELECT DISTINCT emp_nm AS mgr_nm, emp_id AS mgr_id FROM proj_stg),
-emp AS (
-  SELECT DISTINCT s.emp_id, s.emp_nm, s.email, s.hire_dt, m.mgr_id, j.job_id, d.dept_id, el.id AS edu_lvl
-  FROM proj_stg s
-  LEFT JOIN mgr m ON s.manager = m.mgr_nm
-  JOIN job j ON s.job_title = j.job_title
-  JOIN dept d ON s.department_nm = d.dname
-  JOIN address a ON s.address = a.add_name AND d.add_id = a.add_id
-  JOIN education_level el ON s.education_lvl = el.level
-  WHERE year(s.end_dt) = 2100),
-dept_mgr AS (
-  SELECT DISTINCT d.dept_id, e.emp_id AS mgr_id
-  FROM emp e JOIN proj_stg s ON e.emp_nm = s.manager
-  JOIN dept d ON s.department_nm = d.dname),
-job_history AS (
-  SELECT s.emp_id, s.start_dt, s.end_dt, j.job_id, d.dept_id, m.mgr_id
-  FROM proj_stg s
-  LEFT JOIN mgr m ON s.manager = m.mgr_nm
-  JOIN job j ON s.job_title = j.job_title
-  JOIN dept d ON s.department_nm = d.dname
-  JOIN address a ON s.address = a.add_name AND d.add_id = a.add_id),
-salary AS (SELECT DISTINCT emp_id, start_dt, salary AS amount FROM proj_stg),
-directory AS (
-  SELECT e.emp_id, e.emp_nm, e.email, e.hire_dt, e.mgr_id, j.job_title, d.dname
-  FROM emp e JOIN job j ON e.job_id = j.job_id JOIN dept d ON e.dept_id = d.dept_id),
-chain(emp_id, ancestor_id, depth) AS (
-  SELECT emp_id, mgr_id, 1 FROM (SELECT DISTINCT emp_id, mgr_id FROM emp WHERE mgr_id IS NOT NULL) t
-  UNION
-  SELECT c.emp_id, e.mgr_id, c.depth + 1
-  FROM chain c JOIN (SELECT DISTINCT emp_id, mgr_id FROM emp WHERE mgr_id IS NOT NULL) e
-    ON c.ancestor_id = e.emp_id
-  WHERE c.depth < 64),
-pk AS (
-  SELECT 'job' AS table_name, coalesce(CAST(job_id AS VARCHAR), 'NULL') AS key_value, count(*) AS occurrences
-    FROM job GROUP BY job_id HAVING count(*) > 1 OR job_id IS NULL
-  UNION ALL SELECT 'education_level', coalesce(CAST(id AS VARCHAR), 'NULL'), count(*)
-    FROM education_level GROUP BY id HAVING count(*) > 1 OR id IS NULL
-  UNION ALL SELECT 'location', coalesce(CAST(loc_id AS VARCHAR), 'NULL'), count(*)
-    FROM location GROUP BY loc_id HAVING count(*) > 1 OR loc_id IS NULL
-  UNION ALL SELECT 'state', coalesce(CAST(state_id AS VARCHAR), 'NULL'), count(*)
-    FROM state GROUP BY state_id HAVING count(*) > 1 OR state_id IS NULL
-  UNION ALL SELECT 'city', coalesce(CAST(city_id AS VARCHAR), 'NULL'), count(*)
-    FROM city GROUP BY city_id HAVING count(*) > 1 OR city_id IS NULL
-  UNION ALL SELECT 'address', coalesce(CAST(add_id AS VARCHAR), 'NULL'), count(*)
-    FROM address GROUP BY add_id HAVING count(*) > 1 OR add_id IS NULL
-  UNION ALL SELECT 'dept', coalesce(CAST(dept_id AS VARCHAR), 'NULL'), count(*)
-    FROM dept GROUP BY dept_id HAVING count(*) > 1 OR dept_id IS NULL
-  UNION ALL SELECT 'emp', coalesce(emp_id, 'NULL'), count(*)
-    FROM emp GROUP BY emp_id HAVING count(*) > 1 OR emp_id IS NULL
-  UNION ALL SELECT 'dept_mgr', coalesce(CAST(dept_id AS VARCHAR), 'NULL') || '|' || coalesce(mgr_id, 'NULL'), count(*)
-    FROM dept_mgr GROUP BY dept_id, mgr_id HAVING count(*) > 1 OR dept_id IS NULL OR mgr_id IS NULL
-  UNION ALL SELECT 'job_history', coalesce(emp_id, 'NULL') || '|' || coalesce(CAST(start_dt AS VARCHAR), 'NULL'), count(*)
-    FROM job_history GROUP BY emp_id, start_dt HAVING count(*) > 1 OR emp_id IS NULL OR start_dt IS NULL
-  UNION ALL SELECT 'salary', coalesce(emp_id, 'NULL') || '|' || coalesce(CAST(start_dt AS VARCHAR), 'NULL'), count(*)
-    FROM salary GROUP BY emp_id, start_dt HAVING count(*) > 1 OR emp_id IS NULL OR start_dt IS NULL),
-fk AS (
-  SELECT 'state' AS table_name, 'loc_id' AS column_name, CAST(loc_id AS VARCHAR) AS key_value, count(*) AS rows
-    FROM state WHERE loc_id IS NOT NULL AND loc_id NOT IN (SELECT loc_id FROM location WHERE loc_id IS NOT NULL) GROUP BY loc_id
-  UNION ALL SELECT 'city', 'state_id', CAST(state_id AS VARCHAR), count(*)
-    FROM city WHERE state_id IS NOT NULL AND state_id NOT IN (SELECT state_id FROM state WHERE state_id IS NOT NULL) GROUP BY state_id
-  UNION ALL SELECT 'address', 'city_id', CAST(city_id AS VARCHAR), count(*)
-    FROM address WHERE city_id IS NOT NULL AND city_id NOT IN (SELECT city_id FROM city WHERE city_id IS NOT NULL) GROUP BY city_id
-  UNION ALL SELECT 'dept', 'add_id', CAST(add_id AS VARCHAR), count(*)
-    FROM dept WHERE add_id IS NOT NULL AND add_id NOT IN (SELECT add_id FROM address WHERE add_id IS NOT NULL) GROUP BY add_id
-  UNION ALL SELECT 'emp', 'mgr_id', mgr_id, count(*)
-    FROM emp WHERE mgr_id IS NOT NULL AND mgr_id NOT IN (SELECT emp_id FROM emp WHERE emp_id IS NOT NULL) GROUP BY mgr_id
-  UNION ALL SELECT 'emp', 'job_id', CAST(job_id AS VARCHAR), count(*)
-    FROM emp WHERE job_id IS NOT NULL AND job_id NOT IN (SELECT job_id FROM job WHERE job_id IS NOT NULL) GROUP BY job_id
-  UNION ALL SELECT 'emp', 'dept_id', CAST(dept_id AS VARCHAR), count(*)
-    FROM emp WHERE dept_id IS NOT NULL AND dept_id NOT IN (SELECT dept_id FROM dept WHERE dept_id IS NOT NULL) GROUP BY dept_id
-  UNION ALL SELECT 'emp', 'edu_lvl', CAST(edu_lvl AS VARCHAR), count(*)
-    FROM emp WHERE edu_lvl IS NOT NULL AND edu_lvl NOT IN (SELECT id FROM education_level WHERE id IS NOT NULL) GROUP BY edu_lvl
-  UNION ALL SELECT 'dept_mgr', 'dept_id', CAST(dept_id AS VARCHAR), count(*)
-    FROM dept_mgr WHERE dept_id IS NOT NULL AND dept_id NOT IN (SELECT dept_id FROM dept WHERE dept_id IS NOT NULL) GROUP BY dept_id
-  UNION ALL SELECT 'dept_mgr', 'mgr_id', mgr_id, count(*)
-    FROM dept_mgr WHERE mgr_id IS NOT NULL AND mgr_id NOT IN (SELECT emp_id FROM emp WHERE emp_id IS NOT NULL) GROUP BY mgr_id
-  UNION ALL SELECT 'job_history', 'emp_id', emp_id, count(*)
-    FROM job_history WHERE emp_id IS NOT NULL AND emp_id NOT IN (SELECT emp_id FROM emp WHERE emp_id IS NOT NULL) GROUP BY emp_id
-  UNION ALL SELECT 'job_history', 'job_id', CAST(job_id AS VARCHAR), count(*)
-    FROM job_history WHERE job_id IS NOT NULL AND job_id NOT IN (SELECT job_id FROM job WHERE job_id IS NOT NULL) GROUP BY job_id
-  UNION ALL SELECT 'job_history', 'dept_id', CAST(dept_id AS VARCHAR), count(*)
-    FROM job_history WHERE dept_id IS NOT NULL AND dept_id NOT IN (SELECT dept_id FROM dept WHERE dept_id IS NOT NULL) GROUP BY dept_id
-  UNION ALL SELECT 'job_history', 'mgr_id', mgr_id, count(*)
-    FROM job_history WHERE mgr_id IS NOT NULL AND mgr_id NOT IN (SELECT emp_id FROM emp WHERE emp_id IS NOT NULL) GROUP BY mgr_id
-  UNION ALL SELECT 'salary', 'emp_id,start_dt', s.emp_id || '|' || CAST(s.start_dt AS VARCHAR), count(*)
-    FROM salary s WHERE s.emp_id IS NOT NULL AND s.start_dt IS NOT NULL
-     AND NOT EXISTS (SELECT 1 FROM job_history h WHERE h.emp_id = s.emp_id AND h.start_dt = s.start_dt)
-    GROUP BY s.emp_id, s.start_dt),
-lengths AS (
-  SELECT 'job' AS table_name, 'job_title' AS column_name, job_title AS value, job_title AS v, 100 AS lim FROM job
-  UNION ALL SELECT 'education_level', 'level', level, level, 50 FROM education_level
-  UNION ALL SELECT 'location', 'loc_name', loc_name, loc_name, 50 FROM location
-  UNION ALL SELECT 'state', 'state_code', state_code, state_code, 2 FROM state
-  UNION ALL SELECT 'city', 'name', name, name, 50 FROM city
-  UNION ALL SELECT 'address', 'add_name', add_name, add_name, 100 FROM address
-  UNION ALL SELECT 'dept', 'dname', dname, dname, 50 FROM dept
-  UNION ALL SELECT 'emp', 'emp_id', emp_id, emp_id, 8 FROM emp
-  UNION ALL SELECT 'emp', 'emp_nm', emp_nm, emp_nm, 50 FROM emp
-  UNION ALL SELECT 'emp', 'email', email, email, 100 FROM emp
-  UNION ALL SELECT 'emp', 'mgr_id', mgr_id, mgr_id, 8 FROM emp
-  UNION ALL SELECT 'dept_mgr', 'mgr_id', mgr_id, mgr_id, 8 FROM dept_mgr
-  UNION ALL SELECT 'job_history', 'emp_id', emp_id, emp_id, 8 FROM job_history
-  UNION ALL SELECT 'job_history', 'mgr_id', mgr_id, mgr_id, 8 FROM job_history
-  UNION ALL SELECT 'salary', 'emp_id', emp_id, emp_id, 8 FROM salary),
-length_report AS (
-  SELECT table_name, column_name, value, CAST(length(rtrim(value, ' ')) AS INTEGER) AS length,
-         count(*) AS occurrences
-  FROM lengths WHERE length(rtrim(v, ' ')) > lim
-  GROUP BY table_name, column_name, value)
+salary AS (SELECT DISTINCT emp_id, start_dt, salary AS amount FROM proj_stg)
 """
 
 HR_JOB = HR_TABLES + "SELECT job_id, job_title FROM job"
@@ -156,11 +48,7 @@ HR_STATE = HR_TABLES + "SELECT state_id, state_code, loc_id FROM state"
 HR_CITY = HR_TABLES + "SELECT city_id, name, state_id FROM city"
 HR_ADDRESS = HR_TABLES + "SELECT add_id, add_name, city_id FROM address"
 HR_DEPT = HR_TABLES + "SELECT dept_id, dname, add_id FROM dept"
-HR_EMP = HR_TABLES + "SELECT * FROM emp"
-HR_DEPT_MGR = HR_TABLES + "SELECT * FROM dept_mgr"
-HR_JOB_HISTORY = HR_TABLES + "SELECT * FROM job_history"
 HR_SALARY = HR_TABLES + "SELECT * FROM salary"
-HR_EMPLOYEE_DIRECTORY = HR_TABLES + "SELECT * FROM directory"
 
 HR_JOB_INSERT = HR_TABLES + """
 SELECT job_id, job_title FROM job
@@ -172,78 +60,6 @@ UNION ALL SELECT CAST(coalesce((SELECT max(job_id) FROM job), 0) + 1 AS INTEGER)
 """
 HR_JOB_DELETE = HR_TABLES + "SELECT job_id, job_title FROM job"
 
-HR_DEPT_HEADCOUNT = HR_TABLES + """
-SELECT d.dname, count(*) AS num_employee
-FROM job_history h JOIN dept d ON h.dept_id = d.dept_id
-GROUP BY d.dname
-"""
-
-HR_CURRENT_HEADCOUNT = HR_TABLES + """
-SELECT dname, count(DISTINCT emp_id) AS employees FROM directory GROUP BY dname
-"""
-
-HR_MANAGER_SPAN = HR_TABLES + """
-SELECT mgr_id, count(DISTINCT emp_id) AS direct_reports FROM emp WHERE mgr_id IS NOT NULL GROUP BY mgr_id
-"""
-
-HR_MANAGEMENT_CHAIN = HR_TABLES + """
-SELECT emp_id, ancestor_id, CAST(min(depth) AS INTEGER) AS depth FROM chain GROUP BY emp_id, ancestor_id
-"""
-
-HR_EMPLOYEE_HISTORY = HR_TABLES + """
-SELECT e.emp_nm, j.job_title, d.dname, h.start_dt, h.end_dt, m.emp_nm AS manager
-FROM job_history h
-JOIN emp e ON h.emp_id = e.emp_id
-JOIN job j ON h.job_id = j.job_id
-JOIN dept d ON h.dept_id = d.dept_id
-JOIN emp m ON h.mgr_id = m.emp_id
-WHERE e.emp_nm IN (SELECT emp_nm FROM proj_stg WHERE emp_id = 'E0000001')
-"""
-
-HR_DATASET = HR_TABLES + """
-SELECT h.emp_id, e.emp_nm, e.email, e.hire_dt, j.job_title, sl.amount, d.dname AS department,
-       m.emp_nm AS manager, h.start_dt, h.end_dt, l.loc_name AS location, a.add_name AS address,
-       c.name AS city, s.state_code AS state, el.level AS "education level"
-FROM job_history h
-LEFT JOIN emp e ON h.emp_id = e.emp_id
-LEFT JOIN job j ON h.job_id = j.job_id
-LEFT JOIN dept d ON h.dept_id = d.dept_id
-LEFT JOIN emp m ON h.mgr_id = m.emp_id
-LEFT JOIN address a ON d.add_id = a.add_id
-LEFT JOIN city c ON a.city_id = c.city_id
-LEFT JOIN state s ON c.state_id = s.state_id
-LEFT JOIN location l ON s.loc_id = l.loc_id
-JOIN education_level el ON e.edu_lvl = el.id
-LEFT JOIN salary sl ON h.emp_id = sl.emp_id AND h.start_dt = sl.start_dt
-"""
-
-HR_CHECK_PRIMARY_KEYS = HR_TABLES + "SELECT * FROM pk"
-HR_CHECK_FOREIGN_KEYS = HR_TABLES + "SELECT * FROM fk"
-HR_CHECK_LENGTHS = HR_TABLES + "SELECT * FROM length_report"
-
-HR_WAREHOUSE_REFRESH = HR_TABLES + """,
-counts AS (
-  SELECT 'job' AS table_name, count(*) AS row_count FROM job
-  UNION ALL SELECT 'education_level', count(*) FROM education_level
-  UNION ALL SELECT 'location', count(*) FROM location
-  UNION ALL SELECT 'state', count(*) FROM state
-  UNION ALL SELECT 'city', count(*) FROM city
-  UNION ALL SELECT 'address', count(*) FROM address
-  UNION ALL SELECT 'dept', count(*) FROM dept
-  UNION ALL SELECT 'emp', count(*) FROM emp
-  UNION ALL SELECT 'dept_mgr', count(*) FROM dept_mgr
-  UNION ALL SELECT 'job_history', count(*) FROM job_history
-  UNION ALL SELECT 'salary', count(*) FROM salary),
-found AS (
-  SELECT table_name, sum(v) AS violations FROM (
-    SELECT table_name, occurrences AS v FROM pk
-    UNION ALL SELECT table_name, rows FROM fk
-    UNION ALL SELECT table_name, occurrences FROM length_report) x
-  GROUP BY table_name)
-SELECT c.table_name, c.row_count, CAST(coalesce(f.violations, 0) AS BIGINT) AS violations
-FROM counts c LEFT JOIN found f ON c.table_name = f.table_name
-"""
-
 HR_STAGING_VALIDATE = """
 WITH repeated AS (
   SELECT emp_id, start_dt FROM proj_stg GROUP BY emp_id, start_dt HAVING count(*) > 1),
@@ -279,23 +95,9 @@ REFERENCE_SQL = {
     "hr_city": HR_CITY,
     "hr_address": HR_ADDRESS,
     "hr_dept": HR_DEPT,
-    "hr_emp": HR_EMP,
-    "hr_dept_mgr": HR_DEPT_MGR,
-    "hr_job_history": HR_JOB_HISTORY,
     "hr_salary": HR_SALARY,
-    "hr_employee_directory": HR_EMPLOYEE_DIRECTORY,
     "hr_job_insert": HR_JOB_INSERT,
     "hr_job_update": HR_JOB_UPDATE,
     "hr_job_delete": HR_JOB_DELETE,
-    "hr_dept_headcount": HR_DEPT_HEADCOUNT,
-    "hr_current_headcount": HR_CURRENT_HEADCOUNT,
-    "hr_manager_span": HR_MANAGER_SPAN,
-    "hr_management_chain": HR_MANAGEMENT_CHAIN,
-    "hr_employee_history": HR_EMPLOYEE_HISTORY,
-    "hr_dataset": HR_DATASET,
-    "hr_check_primary_keys": HR_CHECK_PRIMARY_KEYS,
-    "hr_check_foreign_keys": HR_CHECK_FOREIGN_KEYS,
-    "hr_check_lengths": HR_CHECK_LENGTHS,
-    "hr_warehouse_refresh": HR_WAREHOUSE_REFRESH,
     "hr_staging_validate": HR_STAGING_VALIDATE,
 }

@@ -106,28 +106,21 @@ def weather_report(review: DataFrame, users: DataFrame, businesses: DataFrame,
     """Business name, user name, stars (from the review dimension) and the day's weather.
 
     The rows are those of the review fact (reviews with a known user and
-    business) combined with the weather, business, user and review
-    dimensions.  Inner joins commute, so the fact's own joins are interleaved
-    with the report's to keep same-key joins adjacent: weather first (small,
-    broadcast), then the business keys and business dimension (one shuffle
-    on business_id), the user keys and user dimension (one shuffle on
-    user_id), and the review dimension.  At scale that is three shuffles of
-    the large side instead of five.
+    business).  Weather comes first: two small tables, before any large shuffle.
+    Known businesses and users are matched with their names before they meet the
+    reviews.  As those names are read back from a checkpoint, each join has a
+    shuffle of its own on both sides, and Spark can split a hot business or user.
     """
     rated = _weather(review.select("business_id", "user_id", "review_id", "date"),
                      dims["dim_temperature"], dims["dim_precipitation"])
-    bk = businesses.select(F.col("business_id").alias("_bk"))
-    uk = users.select(F.col("user_id").alias("_uk"))
-    b = dims["dim_business"].select(F.col("business_id").alias("_b_id"), F.col("name").alias("business_name"))
-    u = dims["dim_user"].select(F.col("user_id").alias("_u_id"), F.col("name").alias("user_name"))
-    r = dims["dim_review"].select(F.col("review_id").alias("_r_id"), F.col("stars"))
-    return (rated.join(bk, F.col("business_id") == F.col("_bk"))
-            .join(b, F.col("business_id") == F.col("_b_id"))
-            .join(uk, F.col("user_id") == F.col("_uk"))
-            .join(u, F.col("user_id") == F.col("_u_id"))
-            .join(r, F.col("review_id") == F.col("_r_id"))
-            .select("business_name", "user_name", "stars", "min", "max", "precipitation",
-                    "precipitation_normal"))
+
+    def named(known: DataFrame, dimension: DataFrame, key: str, name: str) -> DataFrame:
+        return known.select(key).join(dimension.select(key, F.col("name").alias(name)), key).checkpoint()
+
+    return (rated.join(named(businesses, dims["dim_business"], "business_id", "business_name"), "business_id")
+            .join(named(users, dims["dim_user"], "user_id", "user_name"), "user_id")
+            .join(dims["dim_review"].select("review_id", "stars"), "review_id")
+            .select("business_name", "user_name", "stars", "min", "max", "precipitation", "precipitation_normal"))
 
 
 def review_temperature(dim_review: DataFrame, dim_temperature: DataFrame) -> DataFrame:
@@ -347,11 +340,15 @@ def build_warehouse(spark: SparkSession, store: ReviewStore, store_root: str) ->
 
 # -- jobs over a source folder (spark, source_dir) -> DataFrame ------------------
 
+def _stored(spark: SparkSession, source_dir: str, name: str, df: DataFrame) -> DataFrame:
+    return TableStore(spark, work_folder(spark, "reviews", source_dir)).replace(name, df)
+
+
 def _dim_job(name: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return ReviewStore(spark, source_dir).dimension(name)
+        return _stored(spark, source_dir, name, ReviewStore(spark, source_dir).dimension(name))
     job.__name__ = f"{name}_table"
-    job.__doc__ = f"The {name} dimension: distinct rows of its source columns."
+    job.__doc__ = f"Store the {name} dimension, distinct rows of its source columns, and return it."
     return job
 
 
@@ -366,7 +363,8 @@ dim_temperature_table = _dim_job("dim_temperature")
 
 
 def fact_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ReviewStore(spark, source_dir).fact()
+    """Store the review fact and return it."""
+    return _stored(spark, source_dir, "fact_table", ReviewStore(spark, source_dir).fact())
 
 
 def _dims(store: ReviewStore, *names: str) -> dict[str, DataFrame]:

@@ -28,6 +28,7 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -48,20 +49,21 @@ def build_session(master: str | None = None, app_name: str = "starforge",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of this session.
+    """The shared checkpoint folder, the same one for every session with the same setting.
 
-    Reads ``spark.checkpoint.dir`` (or a folder set through
-    ``SparkContext.setCheckpointDir``).  Raises when neither is set, because a
+    This is ``spark.checkpoint.dir``, or else the folder that was given to
+    ``SparkContext.setCheckpointDir`` (Spark adds a random subfolder for each
+    session, which is left off).  Raises when neither is set, because a
     machine-local fallback would break on a cluster.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    configured, current = sc.getConf().get("spark.checkpoint.dir", None), sc.getCheckpointDir()
     if configured:
-        sc.setCheckpointDir(configured)
+        if not current:
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if current:
+        return current.rstrip("/").rpartition("/")[0]
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
 

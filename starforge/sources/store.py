@@ -58,6 +58,10 @@ class TableStore:
         self.commit(written)
         return written
 
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Publish ``df`` as ``name`` and return the version just written, whatever others publish meanwhile."""
+        return self.spark.read.parquet(self.publish({name: df})[name])
+
     # -- reading ---------------------------------------------------------
     def _catalog(self) -> DataFrame | None:
         try:
@@ -71,7 +75,7 @@ class TableStore:
         if catalog is None:
             return None
         latest = (catalog.filter(F.col("table_name") == name)
-                  .orderBy(F.col("committed_at").desc(), F.col("version").desc())
+                  .orderBy(F.col("version").desc())
                   .select("path").limit(1).collect())
         return latest[0]["path"] if latest else None
 
@@ -91,4 +95,4 @@ class TableStore:
         if catalog is None:
             return self.spark.createDataFrame([], _CATALOG_SCHEMA)
         return (catalog.filter(F.col("table_name") == name)
-                .orderBy(F.col("committed_at").desc(), F.col("version").desc()))
+                .orderBy(F.col("version").desc()))
