@@ -30,8 +30,8 @@ from starforge.llm.common import map_rows
 
 #: How the byte-level vocabulary splits text before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Words whose encoding a process remembers.
-REMEMBERED = 600_000
+#: Words, word ends, places and arcs that a process remembers, each; together about 300 MB.
+REMEMBERED = 300_000
 #: Letters by which the tokens at a place are remembered.
 WINDOW = 8
 #: Longest word that is read by recursion.
@@ -100,6 +100,13 @@ class BpeAutomaton(dict):
                         return False
         return True
 
+    def _arc(self, arc: tuple[int, int]) -> bool:
+        """Look up an arc and put it in the table."""
+        if len(self.arcs) >= REMEMBERED:
+            self.arcs.clear()
+        self.arcs[arc] = found = self._follows(*arc)
+        return found
+
     def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) >= REMEMBERED:
             self.clear()
@@ -117,7 +124,7 @@ class BpeAutomaton(dict):
                 arc = state, token
                 open_ = self.arcs.get(arc)
                 if open_ is None:
-                    open_ = self.arcs[arc] = self._follows(*arc)
+                    open_ = self._arc(arc)
                 if not open_:
                     continue
             if length == len(rest):
@@ -147,7 +154,7 @@ class BpeAutomaton(dict):
                     arc = path[-1], token
                     open_ = arcs.get(arc)
                     if open_ is None:
-                        open_ = arcs[arc] = self._follows(*arc)
+                        open_ = self._arc(arc)
                     if not open_:
                         continue
                 path.append(token)

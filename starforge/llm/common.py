@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from starforge.session import checkpoint_root
 
+#: Rows whose results a task holds before it passes them on.
+ROWS_AT_ONCE = 512
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -42,8 +44,9 @@ def map_rows(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     array for each column of ``schema``.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS_AT_ONCE):
+                batch = whole.slice(at, ROWS_AT_ONCE)
                 columns = function(*batch.columns)
                 arrays = [pa.array(values, type=kind) for values, kind in zip(columns, kinds, strict=True)]
                 yield pa.RecordBatch.from_arrays(arrays, names=names)

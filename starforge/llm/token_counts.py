@@ -23,7 +23,7 @@ SPACE = "▁"
 #: How much less an unknown character scores than the worst piece.
 UNKNOWN_PENALTY = 10.0
 #: Words whose count a process remembers.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 
 
 class UnigramCounter(dict):
