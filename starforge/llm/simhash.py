@@ -150,9 +150,9 @@ def find_near_copies(documents: DataFrame, words: int = 4, distance: int = 4) ->
     components = connected_components(close_links(prints, distance))
     placed = (prints.join(components, F.col("fingerprint") == F.col("node"), "left")
               .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")))
-    smallest = placed.groupBy("component").agg(F.min("first").alias("_first"))
-    # Read back, the fingerprints' components are a shuffle of their own, so that Spark can split a hot fingerprint.
-    named = cut_lineage(placed.join(smallest, "component").select(F.col("fingerprint").alias("_print"), "_first"))
+    # Read back, each of these is a shuffle of its own in the next join, so that Spark can split a hot component or fingerprint.
+    smallest = cut_lineage(placed.groupBy(F.col("component").alias("_of")).agg(F.min("first").alias("_first")))
+    named = cut_lineage(placed.join(smallest, F.col("component") == F.col("_of")).select(F.col("fingerprint").alias("_print"), "_first"))
     kept = F.col("doc_id").eqNullSafe(F.col("_first.doc_id")) & (F.col("text_key") == F.col("_first.text_key"))
     return hashed.join(named, F.col("fingerprint") == F.col("_print")).select(
         "doc_id", "fingerprint", F.col("_first.doc_id").alias("component_id"), kept.alias("kept"), "text_key")
