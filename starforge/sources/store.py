@@ -2,8 +2,9 @@
 
 Each write of a table goes to a new folder ``<root>/<table>/<version>``; a
 small catalog table ``<root>/_catalog`` records which version is current.
-Publishing appends the catalog rows of all tables of one job in a single
-write, so readers see either every new table or none of them.  Because a
+Publishing adds the catalog rows of all tables of one job as a single file,
+so readers see either every new table or none of them; the file has a folder of
+its own, so jobs can publish to one store at the same time.  Because a
 write never targets a folder that already exists, a job can read a table and
 store its changed version in the same run without destroying its input, and
 a rerun after a stop simply publishes a fresh, identical version.
@@ -44,13 +45,13 @@ class TableStore:
         return path
 
     def commit(self, written: dict[str, str]) -> None:
-        """Make the given versions current, all in one catalog append."""
+        """Make the given versions current, all in one catalog file."""
         if not written:
             return
         now = datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
         rows = [(name, path.rsplit("/", 1)[1], path, now) for name, path in written.items()]
         (self.spark.createDataFrame(rows, _CATALOG_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(f"{self.root}/{_CATALOG}"))
+         .coalesce(1).write.parquet(f"{self.root}/{_CATALOG}/{self._new_version()}"))
 
     def publish(self, tables: dict[str, DataFrame]) -> dict[str, str]:
         """Write every table (in the given order, parents first) and commit them together."""
@@ -65,7 +66,8 @@ class TableStore:
     # -- reading ---------------------------------------------------------
     def _catalog(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(_CATALOG_SCHEMA).parquet(f"{self.root}/{_CATALOG}")
+            return (self.spark.read.schema(_CATALOG_SCHEMA).option("recursiveFileLookup", "true")
+                    .parquet(f"{self.root}/{_CATALOG}"))
         except AnalysisException:
             return None
 

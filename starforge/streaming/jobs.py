@@ -17,10 +17,16 @@ from starforge.streaming.reviews import (
     run_until_caught_up, tip_dimension_stream)
 
 
+def table_stream(spark: SparkSession, source_dir: str, name: str, schema: str) -> DataFrame:
+    """A table's files as a stream.  Spark takes a plain path for a folder; a pattern also matches a single file."""
+    folder, _, file = table_path(source_dir, name).rpartition("/")
+    return file_stream(spark, f"{folder}/{{{file}}}", schema)
+
+
 def fact_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the review file into the fact table and return the table."""
     root = work_folder(spark, "stream-review-fact", source_dir)
-    reviews = file_stream(spark, table_path(source_dir, "review"), REVIEW_SCHEMA)
+    reviews = table_stream(spark, source_dir, "review", REVIEW_SCHEMA)
     run_until_caught_up(review_fact_stream(
         reviews, read_table(spark, source_dir, "reviewer", ["user_id"]),
         read_table(spark, source_dir, "business", ["business_id"]),
@@ -31,7 +37,7 @@ def fact_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def tip_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the tip file into the tip dimension and return it."""
     root = work_folder(spark, "stream-tip-dimension", source_dir)
-    tips = file_stream(spark, table_path(source_dir, "tip"), TIP_SCHEMA)
+    tips = table_stream(spark, source_dir, "tip", TIP_SCHEMA)
     run_until_caught_up(tip_dimension_stream(tips, f"{root}/dim_tip", f"{root}/checkpoint"))
     return spark.read.parquet(f"{root}/dim_tip")
 
@@ -39,6 +45,6 @@ def tip_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def daily_stars_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the review file into per-date counts and return the latest complete result."""
     root = work_folder(spark, "stream-daily-stars", source_dir)
-    reviews = file_stream(spark, table_path(source_dir, "review"), REVIEW_SCHEMA)
+    reviews = table_stream(spark, source_dir, "review", REVIEW_SCHEMA)
     run_until_caught_up(daily_stars_stream(reviews, f"{root}/daily", f"{root}/checkpoint"))
     return latest_daily_stars(spark, f"{root}/daily")

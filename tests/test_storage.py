@@ -1,8 +1,10 @@
 """Stored tables and stream progress outlive a session; tables can be folders of part files."""
 
 import os
+import shutil
 import subprocess
 import sys
+from concurrent.futures import ThreadPoolExecutor
 
 from starforge.plans import reviews
 from starforge.session import checkpoint_root
@@ -41,6 +43,22 @@ def test_replace_returns_its_own_version(spark, scratch_dir):
     assert (first.count(), second.count(), store.read("t").count()) == (1, 2, 2)
 
 
+def test_jobs_publish_to_one_store_at_the_same_time(spark, scratch_dir):
+    store = TableStore(spark, scratch_dir)
+    with ThreadPoolExecutor(8) as pool:
+        sizes = list(pool.map(lambda n: store.replace(f"t{n % 4}", spark.range(n)).count(), range(16)))
+    assert sizes == list(range(16))
+    assert [store.versions(f"t{n}").count() for n in range(4)] == [4] * 4
+
+
+def test_streams_read_single_files(spark, data_root, scratch_dir):
+    for name in ("review", "reviewer", "business", "tip"):
+        shutil.copy(os.path.join(data_root, "sf0.001", f"{name}.parquet"), scratch_dir)
+    assert jobs.fact_stream_job(spark, scratch_dir).count() == reviews.fact_table(spark, scratch_dir).count() > 0
+    assert jobs.tip_stream_job(spark, scratch_dir).count() == reviews.dim_tip_table(spark, scratch_dir).count() > 0
+    assert jobs.daily_stars_job(spark, scratch_dir).count() > 0
+
+
 def test_weather_report_on_made_up_rows(spark):
     frame = spark.createDataFrame
     report = reviews.weather_report(
