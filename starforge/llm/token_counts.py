@@ -35,6 +35,7 @@ class UnigramCounter(dict):
         for piece, score in pieces:
             self.matcher.add_word(piece, (len(piece), score))
         self.matcher.make_automaton()
+        self.letters = frozenset(piece for piece, _ in pieces if len(piece) == 1)
         self.unknown = min(score for _, score in pieces) - UNKNOWN_PENALTY
         # Where no piece goes on past a word's end, words can be counted one by one.
         apart = all(SPACE not in piece.lstrip(SPACE) for piece, _ in pieces)
@@ -43,9 +44,19 @@ class UnigramCounter(dict):
     def __missing__(self, word: str) -> tuple[float, int]:
         if len(self) >= REMEMBERED:
             self.clear()
-        self[word] = found = self._best(word)
+        self[word] = found = self._best_known(word) if self.letters.issuperset(word) else self._best(word)
         return found
 
+    def _best_known(self, word: str) -> tuple[float, int]:
+        """``_best`` of a word whose characters are all pieces, so that none is unknown."""
+        scores, counts = [-inf] * len(word) + [0.0], [0] * (len(word) + 1)  # place -1 is the word's start
+        for last, (length, score) in self.matcher.iter(word):  # for each end, the longest piece first
+            total = scores[last - length] + score
+            if total > scores[last]:
+                scores[last] = total
+                counts[last] = counts[last - length] + 1
+        return scores[len(word) - 1], counts[len(word) - 1]
+
     def _best(self, word: str) -> tuple[float, int]:
         size = len(word)
         scores, counts = [0.0] * (size + 1), [0] * (size + 1)
