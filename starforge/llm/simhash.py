@@ -61,6 +61,11 @@ def block_masks(distance: int, shared: int = SHARED_BLOCKS) -> list[int]:
     return [mask - (1 << 64) if mask >> 63 else mask for mask in masks]
 
 
+def bits_apart(a: np.ndarray, b: np.ndarray | np.int64) -> np.ndarray:
+    """In how many bits signed fingerprints differ; of a negative number, NumPy would count the bits of its absolute value."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def spanning_links(prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
     """A spanning forest of all pairs in ``prints`` that differ in at most ``distance`` bits."""
     left, rest, queue = [], prints, []
@@ -69,7 +74,7 @@ def spanning_links(prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.nd
         if not queue:
             queue, rest = [rest[0]], rest[1:]
         node = queue.pop()
-        near = np.bitwise_count(rest ^ node) <= distance
+        near = bits_apart(rest, node) <= distance
         found = rest[near]
         if len(found):
             rest = rest[~near]
@@ -91,7 +96,7 @@ def _compare(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.Re
         bounds = np.concatenate([[0], change, [len(rows)]])
         sizes, prints = np.diff(bounds), rows[:, 3]
         pair = bounds[:-1][sizes == 2]
-        pair = pair[np.bitwise_count(prints[pair] ^ prints[pair + 1]) <= distance]
+        pair = pair[bits_apart(prints[pair], prints[pair + 1]) <= distance]
         out = [(prints[pair], prints[pair + 1])]
         out += [spanning_links(prints[a:a + n], distance)
                 for a, n in zip(bounds[:-1][sizes > 2], sizes[sizes > 2], strict=True)]

@@ -75,6 +75,14 @@ def test_blocks_lose_no_link_when_split_over_tasks(spark):
     assert len({root(x) for x in prints}) == 1
 
 
+def test_links_across_the_sign_bit(spark):
+    top = -1 << 63
+    groups = [{3, 2 ^ top}, {0x0FF0 << 40, (0x0FF0 << 40) ^ 1 ^ top, (0x0FF0 << 40) ^ 14 ^ top}]
+    frame = spark.createDataFrame([(x,) for group in groups for x in group], "fingerprint long")
+    links = {(link.a, link.b) for link in simhash.close_links(frame, 4).collect()}
+    assert all({x for link in links if group & set(link) for x in link} == group for group in groups)
+
+
 def test_vectors_match_brute_force(spark):
     random_ = np.random.default_rng(0)
     base = random_.normal(size=(60, 8))
