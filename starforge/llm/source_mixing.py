@@ -62,7 +62,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = (5, 2, 1), passes
 
     Returns doc_id, size (words), source_size, target, copies (0 to ``passes``),
     taken (``size * copies``) and text_key, one row for each document.  A NULL
-    text has size 0, NULL sources form one source.  The shuffle depends on
+    text has size 0, NULL sources form one source.  A source without words gets no copies.  The shuffle depends on
     doc_id alone, so reruns agree.  An empty table gives an empty result.
     """
     sizes = cut_lineage(documents.select("doc_id", "source", text_key().alias("text_key"),
@@ -75,8 +75,8 @@ def mix_sources(documents: DataFrame, weights: Sequence[int] = (5, 2, 1), passes
                                        ["_turn", "doc_id", "text_key"], "source_no"))
 
     def virtual_time(nth: Column) -> Column:
-        """When the middle of the document is served, so that the cut errs to either side alike."""
-        return (nth * F.col("source_size") + F.col("total") - F.col("size") / 2) / F.col("target")
+        """When the middle of the document is served, so that the cut errs to either side alike; NULL in a source without words."""
+        return F.try_divide(nth * F.col("source_size") + F.col("total") - F.col("size") / 2, F.col("target"))
 
     served = (queued.filter("size > 0").select("size", "source_no", "_turn", "doc_id", "text_key", F.explode(
         F.transform(F.sequence(F.lit(0), F.lit(passes - 1)), virtual_time)).alias("at"), F.lit(0).alias("_all")))

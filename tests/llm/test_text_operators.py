@@ -137,6 +137,13 @@ def test_mix_reaches_targets(spark):
     assert all(abs(taken[s] - target[s]) <= 14 for s in target) and abs(sum(target.values()) - sum(target)) < 1e-6
 
 
+def test_mix_with_a_source_without_words(spark):
+    rows = [(1, "some words", "a"), (2, None, "b"), (3, "", "b"), (4, " \n", "b")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {row.doc_id: row.taken for row in source_mixing.mix_sources(frame).collect()} == {1: 2, 2: 0, 3: 0, 4: 0}
+    assert [row.copies for row in source_mixing.mix_sources(frame.filter("source = 'b'")).collect()] == [0, 0, 0]
+
+
 def test_article_text():
     page = """<body><nav>Menu</nav><div class="cookie notice">We use cookies</div><article><h1>Title &amp; more</h1><p>Some
       <b>long</b> text of the article goes here.<p>Yes.</p><aside>Advert</aside></article><div id=comments>Nice</div><footer>End</footer>"""
