@@ -4,7 +4,8 @@ A streaming parser cuts a page into lines, one for each block of text, and
 counts the tags in each.  Article text has many characters for each tag, menus
 and the like have few.  The ratios are smoothed over neighbouring lines with a
 Gaussian, a threshold splits lines into content and the rest, and the content
-lines select the region of the page they lie in.  All text of that region is
+lines select the region of the page they lie in: the article that holds most of them,
+or else the smallest region with all of them and all headings.  All text of that region is
 returned, so short paragraphs between long ones stay; blocks that the page itself
 marks as something else (navigation, adverts, forms, comments) never count.
 """
@@ -36,17 +37,18 @@ REGIONS = frozenset("article body center div html main section table tbody td tr
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end when the next one of their kind begins.
 CLOSED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
-#: Part of the content's text that a smaller region must hold to be taken instead.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Part of the content's text that an article must hold to be taken alone.
 MOST = 0.8
 _UNFINISHED = re.compile(r"<[/!?a-zA-Z][^<>]*\Z")
 
 
 class LineParser(HTMLParser):
-    """Collects lines: their text, number of tags and region."""
+    """Collects lines: their text, number of tags, region, and whether they are headings."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[tuple[str, int, int, bool]] = []
         self.parents: list[tuple[int, bool]] = [(-1, False)]  # of each region, and whether it is an article
         self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # name, region, skipped
         self.parts: list[str] = []
@@ -55,7 +57,8 @@ class LineParser(HTMLParser):
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.lines.append((text, self.tags, self.open[-1][1]))
+            heading = any(name in HEADINGS for name, _, _ in self.open)
+            self.lines.append((text, self.tags, self.open[-1][1], heading))
             self.tags = 0
         self.parts.clear()
 
@@ -138,23 +141,23 @@ def extract_text(html: str | None) -> str:
     parser.end_line()
     if not parser.lines:
         return ""
-    sizes = np.array([len(text) for text, _, _ in parser.lines], dtype=float)
-    ratios = smoothed(sizes / np.maximum(1, [tags for _, tags, _ in parser.lines]))
-    held = np.zeros(len(parser.parents))
-    for (_, _, region), size, content in zip(parser.lines, sizes, content_lines(ratios), strict=True):
-        while content and region >= 0:
-            held[region] += size
+    sizes = np.array([len(text) for text, *_ in parser.lines], dtype=float)
+    ratios = smoothed(sizes / np.maximum(1, [tags for _, tags, *_ in parser.lines]))
+    held, needed = np.zeros(len(parser.parents)), np.zeros(len(parser.parents), dtype=int)
+    for (_, _, region, heading), size, content in zip(parser.lines, sizes, content_lines(ratios), strict=True):
+        while region >= 0:
+            held[region] += size * content
+            needed[region] += content or heading
             region = parser.parents[region][0]
-    # Regions are numbered from the outside in, so each step goes to a smaller one.
-    chosen = 0
-    for region in range(1, len(held)):
-        parent, article = parser.parents[region]
-        if parent == chosen and held[region] >= MOST * held[0] and not parser.parents[chosen][1]:
-            chosen = region
+    # Regions are numbered from the outside in: the first article is the outermost, the last region with all lines the smallest.
+    articles = (i for i, (_, article) in enumerate(parser.parents) if article and held[i] >= MOST * held[0])
+    chosen = next(articles, None)
+    if chosen is None:
+        chosen = int(np.flatnonzero(needed == needed[0])[-1])
     inside = [region == chosen for region in range(len(held))]
     for region in range(chosen + 1, len(held)):
         inside[region] = inside[parser.parents[region][0]]
-    return "\n".join(text for text, _, region in parser.lines if inside[region])
+    return "\n".join(text for text, _, region, _ in parser.lines if inside[region])
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

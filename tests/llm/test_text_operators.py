@@ -151,6 +151,14 @@ def test_article_text():
     assert html_extraction.extract_text(None) == html_extraction.extract_text("<p></p") == ""
 
 
+def test_text_of_pages_built_of_divs():
+    long = "A long sentence of the text that this page is about. " * 8
+    lines = lambda *parts: "\n".join(part.strip() for part in parts)
+    assert html_extraction.extract_text(f"<div><h1>Title</h1><div>{long}</div></div>") == lines("Title", long)
+    split = f"<body><div><a>Home</a></div><div><div>{long * 6}</div><div>{long}</div></div></body>"
+    assert html_extraction.extract_text(split).endswith(lines(long * 6, long))
+
+
 def test_url_rules_match_brute_force(spark):
     rules = [url_filter.Rule("block", "x.org", "/a"), url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "com", "/b/")]
     urls = [None, "x.org/a", "http://X.org/abc?q", "http://yx.org/a", "https://s.x.org/b#c", "http://x.org", "http://t.com/b/1", "http://t.com/c"]
