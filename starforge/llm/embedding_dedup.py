@@ -1,21 +1,19 @@
-"""Near-duplicate vectors by search in a robust-pruned neighbour graph.
-
-Vectors are dealt into overlapping shards around k-means centres.  Each shard
-builds a flat graph: a vector keeps its nearest neighbours except those that a
-kept one already leads to.  A vector's lists from all its shards are united.  Then
-each vector is searched in its nearest shard: a greedy walk starts at the shard's
-medoids and at the vector's own node, and wherever it meets vectors within the
-threshold it goes on through their neighbours until no more turn up.  An audit
-compares some searches with brute force; if they miss links, the walk is widened, and
-if that doesn't help, the part is compared as a whole.
-Links are verified in double precision.
-
-Equal vectors are one node with a count.  A shard that holds too many vectors is
-dealt over several tasks; each searches its part, and the counts add up.
+"""Near-duplicate vectors by comparing all that can be near each other.
+
+Each vector belongs to the shard of its nearest k-means centre.  By its angle to the
+centres it is known which other shards can hold a vector within the threshold, and it
+meets those, so no link is lost.  Large shards are cut into cells of bounded size.  A
+task compares two cells, in double precision, and the counts of all tasks add up.
+Vectors without any structure can be near each other in all shards; then the work
+grows with the square of their number.
+
+Equal vectors are one node with a count.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,23 +24,29 @@ from starforge.llm.components import connected_components
 
 #: Vectors of the sample that the centres are fitted on; at most a 32nd as many centres.
 SAMPLE = 16384
-#: Vectors for each centre, shards of each vector, and vectors that one task searches.
-SHARD, OVERLAP, PART = 1000, 3, 6000
-#: Neighbours kept for each vector, candidates for them, and how much nearer a detour must be to drop one.
-DEGREE, CANDIDATES, DETOUR = 16, 48, 1.2
-#: Width of the greedy walk, its starts beside the own node, and the audited searches and their least recall.
-BEAM, MEDOIDS, AUDITED, RECALL = 8, 16, 256, 0.99
+#: Vectors for each centre, and about the most in a cell.
+PART = 4096
 _ROWS = 512
 _LINKS, _EDGE = 0, 1
+#: Far above the rounding errors of angles, far below any that matters.
+_SLACK = 1e-6
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """Normalized vectors from a column of float64 bytes."""
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.float64).reshape(len(column), -1)
+def _matrix(values: list[bytes]) -> np.ndarray:
+    """Vectors of one length from their float64 bytes."""
+    return np.frombuffer(b"".join(values), dtype=np.float64).reshape(len(values), -1)
+
+
+def _by_length(values: list[bytes]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each length, the rows of that length, and their vectors."""
+    lengths = np.array([len(value) // 8 for value in values], dtype=int)
+    for length in np.unique(lengths).tolist():
+        rows = np.flatnonzero(lengths == length)
+        yield length, rows, _matrix([values[i] for i in rows])
 
 
 def fit_centres(sample: np.ndarray, count: int, rounds: int = 8, seed: int = 0) -> np.ndarray:
@@ -57,150 +61,66 @@ def fit_centres(sample: np.ndarray, count: int, rounds: int = 8, seed: int = 0)
     return centres
 
 
-def pruned_neighbours(vectors: np.ndarray) -> np.ndarray:
-    """Up to DEGREE neighbours of each vector, as row numbers; -1 fills up."""
-    size = len(vectors)
-    count = min(CANDIDATES, size - 1)
-    out = np.full((size, DEGREE), -1)
-    for at in range(0, size, _ROWS) if count else ():
-        block = vectors[at:at + _ROWS]
-        rows = np.arange(len(block))
-        near = block @ vectors.T
-        near[rows, at + rows] = -np.inf
-        chosen = np.argpartition(-near, count - 1, axis=1)[:, :count]
-        far = 1 - np.take_along_axis(near, chosen, axis=1)
-        order = far.argsort(axis=1)
-        chosen, far = np.take_along_axis(chosen, order, axis=1), np.take_along_axis(far, order, axis=1)
-        alive = np.ones_like(far, dtype=bool)
-        for k in range(min(DEGREE, count)):
-            first = alive.argmax(axis=1)
-            left = alive[rows, first]
-            node = chosen[rows, first]
-            out[at + rows[left], k] = node[left]
-            detour = 1 - np.einsum("ij,ikj->ik", vectors[node], vectors[chosen])
-            alive &= DETOUR * detour > far
-            alive[rows, first] = False
-    return out
-
-
-def _build(part: pa.Table) -> pa.Table:
-    """Neighbour lists of one part of a shard, in both directions."""
-    members = part.filter(part["member"])
-    nodes = members["node"].to_numpy()
-    near = pruned_neighbours(_matrix(members["vector"]))
-    row, place = np.nonzero(near >= 0)
-    a, b = nodes[row], nodes[near[row, place]]
-    return pa.table({"node": np.concatenate([a, b]), "neighbour": np.concatenate([b, a])})
-
-
-def range_search(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, graph: np.ndarray, threshold: float,
-                 beam: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, vector) with a cosine of at least ``threshold`` that the walk finds.
-
-    ``own`` has the rows of ``vectors`` known to be near each query; ``graph`` has neighbours as rows.  -1 fills up.
-    """
-    size, rows = len(vectors), np.arange(len(queries))
-    middle = vectors @ vectors.mean(axis=0)
-    medoids = np.argsort(-middle)[np.linspace(0, size - 1, min(MEDOIDS, size)).astype(int)]
-    seen = np.zeros((len(queries), size), dtype=bool)
-    hits: list[np.ndarray] = []
-
-    def look(query: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Cosines of pairs that weren't seen yet, as places in ``seen``."""
-        flat = (query * size + node)[node >= 0]
-        flat = np.unique(flat[~seen.ravel()[flat]])
-        seen.ravel()[flat] = True
-        near = np.empty(len(flat))
-        for at in range(0, len(flat), 1 << 14):
-            part = flat[at:at + (1 << 14)]
-            near[at:at + (1 << 14)] = np.einsum("ij,ij->i", queries[part // size], vectors[part % size])
-        hits.append(flat[near >= threshold])
-        return flat, near
-
-    # Greedy: go on from the best node not yet left, while it is among the ``beam`` best.
-    best = np.full((len(queries), beam), -np.inf)
-    nodes, open_ = np.zeros((len(queries), beam), dtype=np.int64), np.zeros((len(queries), beam), dtype=bool)
-    fresh = look(np.repeat(rows, len(medoids) + own.shape[1]), np.column_stack([np.tile(medoids, (len(rows), 1)), own]).ravel())
-    while len(fresh[0]):
-        query, node, near = fresh[0] // size, fresh[0] % size, fresh[1]
-        starts = np.searchsorted(query, rows)
-        place = np.arange(len(query)) - starts[query]
-        wide = np.full((len(queries), place.max() + 1), -np.inf)
-        wide_nodes = np.zeros(wide.shape, dtype=np.int64)
-        wide[query, place], wide_nodes[query, place] = near, node
-        every = np.concatenate([best, wide], axis=1)
-        top = np.argpartition(-every, beam - 1, axis=1)[:, :beam]
-        best = np.take_along_axis(every, top, axis=1)
-        nodes = np.take_along_axis(np.concatenate([nodes, wide_nodes], axis=1), top, axis=1)
-        open_ = np.take_along_axis(np.concatenate([open_, wide > -np.inf], axis=1), top, axis=1)
-        next_ = np.where(open_, best, -np.inf).argmax(axis=1)
-        going = open_[rows, next_]
-        open_[rows, next_] = False
-        leave = nodes[rows, next_][going]
-        fresh = look(np.repeat(rows[going], graph.shape[1]), graph[leave].ravel())
-        if not len(fresh[0]) and open_.any():
-            fresh = look(*(x.ravel() for x in np.broadcast_arrays(
-                np.nonzero(open_)[0][:, None], graph[nodes[open_]])))
-            open_[:] = False
-    # Range: from each vector found, look at its neighbours too.
-    frontier = np.concatenate(hits)
-    while len(frontier):
-        hits_before = len(hits)
-        for at in range(0, len(frontier), 1 << 15):
-            part = frontier[at:at + (1 << 15)]
-            look(np.repeat(part // size, graph.shape[1]), graph[part % size].ravel())
-        frontier = np.concatenate(hits[hits_before:])
-    found = np.concatenate(hits)
-    return found // size, found % size
-
-
-def compare_all(queries: np.ndarray, vectors: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs (query, vector) with a cosine of at least ``threshold``, in blocks of queries."""
-    found = [np.nonzero(queries[at:at + _ROWS] @ vectors.T >= threshold) for at in range(0, len(queries), _ROWS)]
-    return (np.concatenate([query + i * _ROWS for i, (query, _) in enumerate(found)]),
-            np.concatenate([node for _, node in found]))
-
-
-def _search(part: pa.Table, threshold: float) -> pa.Table:
-    """For one part of a shard: how many vectors each query links with, and edges that tie linked ones together."""
-    part = part.sort_by("node")
-    members, queries = part.filter(part["member"]), part.filter(part["query"])
-    ids, asked = members["node"].to_numpy(), queries["node"].to_numpy()
-    empty = pa.table({"kind": pa.array([], pa.int32()), "a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-    if not len(ids) or not len(asked):
-        return empty
-    vectors, wanted, copies = _matrix(members["vector"]), _matrix(queries["vector"]), members["copies"].to_numpy()
-
-    def local(nodes: np.ndarray) -> np.ndarray:
-        place = np.minimum(np.searchsorted(ids, nodes), len(ids) - 1)
-        return np.where(ids[place] == nodes, place, -1)
-
-    def neighbours(rows: pa.Table) -> np.ndarray:
-        lists = [x or [] for x in rows["neighbours"].to_pylist()]
-        width = max(1, *map(len, lists))
-        return local(np.array([x + [-1] * (width - len(x)) for x in lists], dtype=np.int64))
-
-    graph, own, beam = neighbours(members), np.column_stack([local(asked), neighbours(queries)]), BEAM
-    audited = np.linspace(0, len(asked) - 1, min(AUDITED, len(asked))).astype(int)
-    truth = int((wanted[audited] @ vectors.T >= threshold).sum())
-    for width in (beam, 4 * beam):
-        query, node = range_search(wanted, own, vectors, graph, threshold, min(width, len(ids)))
-        if np.isin(query, audited).sum() >= RECALL * truth:
-            break
-    else:  # parts of a graph can be out of reach; then nothing is left to chance
-        query, node = compare_all(wanted, vectors, threshold)
-    links = np.bincount(query, copies[node], len(asked)).astype(np.int64)
-    ties, of = ids.copy(), asked.copy()
-    while True:
-        np.minimum.at(of, query, ties[node])
-        before = ties.copy()
-        np.minimum.at(ties, node, of[query])
-        if (ties == before).all():
-            break
-    a, b = np.concatenate([asked, ids]), np.concatenate([of, ties])
-    tied = a != b
-    return pa.table({"kind": np.repeat(np.int32([_LINKS, _EDGE]), [len(asked), tied.sum()]),
-                     "a": np.concatenate([asked, a[tied]]), "b": np.concatenate([links, b[tied]])})
+class Shards:
+    """The shards of one vector length: where their vectors lie, and their cells."""
+
+    def __init__(self, centres: np.ndarray, first_cell: int, found: list):
+        """``found`` has shard, size, and the least and largest angle to the centre for each shard with vectors."""
+        self.centres, self.first_cell = centres, first_cell
+        self.apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))  # unit vectors
+        self.nearest, self.farthest = np.full(len(centres), np.inf), np.full(len(centres), -np.inf)
+        self.parts = np.zeros(len(centres), dtype=int)
+        for row in found:
+            self.nearest[row["shard"]], self.farthest[row["shard"]] = row["nearest"], row["farthest"]
+            self.parts[row["shard"]] = 1
+        self.shard_of_cell = np.repeat(np.arange(len(centres)), self.parts)
+        self.starts = first_cell + np.cumsum(self.parts) - self.parts
+
+    def reached(self, vectors: np.ndarray, home: np.ndarray, threshold: float) -> np.ndarray:
+        """Whether each shard can hold a vector whose cosine with each of ``vectors`` is at least ``threshold``."""
+        near = vectors @ self.centres.T
+        angle, most = _angle(near), _angle(threshold) + _SLACK
+        # Both vectors are nearer to their own centre, so they lie on either side of the plane between the two.
+        beyond = near[np.arange(len(home)), home][:, None] - near
+        return ((angle >= self.nearest - most) & (angle <= self.farthest + most)
+                & (beyond <= np.sqrt(2 - 2 * threshold) * self.apart[home] + _SLACK))
+
+
+def _angle(cosine):
+    return np.arccos(np.clip(cosine, -1, 1))
+
+
+def _compare(pair: pa.Table, threshold: float) -> pa.Table:
+    """For two cells, or one with itself: how many vectors each one links with, and edges that tie linked ones together."""
+    cell, low = pair["cell"].to_numpy(), pair["low"].to_numpy()
+    same = pair["low"][0] == pair["high"][0]
+    left = pair.filter(pa.array(cell == low))
+    right = left if same else pair.filter(pa.array(cell != low))
+    a, b = left["node"].to_numpy(), right["node"].to_numpy()
+    a_links, b_links, edges = np.zeros(len(a)), np.zeros(len(b)), []
+    if len(a) and len(b):
+        a_copies, b_copies = left["copies"].to_numpy(), right["copies"].to_numpy()
+        vectors, others = _matrix(left["vector"].to_pylist()), _matrix(right["vector"].to_pylist())
+        ties = b.copy()
+        for at in range(0, len(a), _ROWS):
+            block = a[at:at + _ROWS]
+            row, other = np.nonzero(vectors[at:at + _ROWS] @ others.T >= threshold)
+            a_links[at:at + _ROWS] = np.bincount(row, b_copies[other], len(block))
+            if not same:
+                b_links += np.bincount(other, a_copies[at + row], len(b))
+            of, start = block.copy(), ties.copy()
+            while True:
+                np.minimum.at(of, row, ties[other])
+                before = ties.copy()
+                np.minimum.at(ties, other, of[row])
+                if (ties == before).all():
+                    break
+            # What a tie was before is an edge of an earlier block, so all of them hold together.
+            edges += [(block[of != block], of[of != block]), (b[ties != start], ties[ties != start])]
+    nodes, links = np.concatenate([a, b]), np.concatenate([a_links, b_links]).astype(np.int64)
+    edges = [(nodes[links > 0], links[links > 0]), *edges]
+    kinds = np.repeat(np.int32([_LINKS, _EDGE]), [len(edges[0][0]), sum(len(x) for x, _ in edges[1:])])
+    return pa.table({"kind": kinds, "a": np.concatenate([x for x, _ in edges]), "b": np.concatenate([x for _, x in edges])})
 
 
 def _classes(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -219,8 +139,54 @@ def _classes(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _as_unit_bytes(values) -> list[bytes]:
     """Scaled by the largest component first, so that no square overflows or vanishes."""
-    matrix = np.array(values.to_pylist(), dtype=np.float64)
-    return [row.tobytes() for row in _unit(matrix / np.abs(matrix).max(axis=1, keepdims=True))]
+    scaled = (row / np.abs(row).max() for row in map(np.array, values.to_pylist()))
+    return [(row / np.linalg.norm(row)).tobytes() for row in scaled]
+
+
+def pair_cells(nodes: DataFrame, threshold: float) -> DataFrame:
+    """Each vector of ``nodes`` once for each pair of cells (low, high) in which it can have a link; ``cell`` is its own."""
+    count = nodes.count()
+    unit = cut_lineage(map_rows(nodes.select("node", "copies", "value"),
+                                lambda node, copies, value: (node, copies, _as_unit_bytes(value)),
+                                "node long, copies long, vector binary"))
+    sample = [row["vector"] for row in unit.orderBy(F.xxhash64("node")).limit(SAMPLE).select("vector").collect()]
+    fitted = {length: fit_centres(vectors, max(1, min(count * len(rows) // (len(sample) * PART), len(rows) // 32)))
+              for length, rows, vectors in _by_length(sample)}
+    sent = nodes.sparkSession.sparkContext.broadcast(fitted)  # at most SAMPLE / 32 vectors, or one for each length
+
+    def settle(node, copies, vector) -> tuple:
+        values = vector.to_pylist()
+        lengths, shard, angle = (np.zeros(len(values), dtype=kind) for kind in (np.int32, np.int32, float))
+        for length, rows, vectors in _by_length(values):
+            near = vectors @ sent.value.get(length, np.eye(1, length)).T
+            lengths[rows], shard[rows], angle[rows] = length, near.argmax(axis=1), _angle(near.max(axis=1))
+        return node, copies, vector, lengths, shard, angle
+
+    settled = cut_lineage(map_rows(unit, settle, "node long, copies long, vector binary, length int, shard int, angle double"))
+    found: dict[int, list] = {}
+    for row in settled.groupBy("length", "shard").agg(F.count(F.lit(1)).alias("size"), F.min("angle").alias("nearest"),
+                                                      F.max("angle").alias("farthest")).collect():
+        found.setdefault(row["length"], []).append(row)
+    shards, cells = {}, 0
+    for length, rows in sorted(found.items()):
+        shards[length] = Shards(fitted.get(length, np.eye(1, length)), cells, rows)
+        cells += len(shards[length].shard_of_cell)
+    known = nodes.sparkSession.sparkContext.broadcast(shards)
+
+    def meet(node, copies, vector, shard, salt) -> tuple:
+        values, home, salt = vector.to_pylist(), shard.to_numpy(), salt.to_numpy()
+        cell, others = np.zeros(len(values), dtype=np.int64), [None] * len(values)
+        for length, rows, vectors in _by_length(values):
+            of = known.value[length]
+            cell[rows] = of.starts[home[rows]] + salt[rows] % of.parts[home[rows]]
+            for i, reached in zip(rows, of.reached(vectors, home[rows], threshold)[:, of.shard_of_cell], strict=True):
+                others[i] = of.first_cell + np.flatnonzero(reached)
+        return node, copies, vector, cell, others
+
+    met = map_rows(settled.select("node", "copies", "vector", "shard", F.xxhash64("node")), meet,
+                   "node long, copies long, vector binary, cell long, others array<long>")
+    return met.select("node", "copies", "vector", "cell", F.explode("others").alias("other")).select(
+        "node", "copies", "vector", "cell", F.least("cell", "other").alias("low"), F.greatest("cell", "other").alias("high"))
 
 
 def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
@@ -232,33 +198,10 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     non-finite components link with nothing.  An empty table gives an empty result.
     """
     rows, nodes = _classes(vectors)
-    count = nodes.count()
-    unit = map_rows(nodes.select("node", "copies", "value"), lambda node, copies, value: (node, copies, _as_unit_bytes(value)),
-                    "node long, copies long, vector binary")
-    sample = unit.orderBy(F.xxhash64("node")).limit(SAMPLE).select("vector").collect()
-    if not sample:
+    if nodes.isEmpty():
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    fitted = np.stack([np.frombuffer(row["vector"]) for row in sample])
-    centres = fit_centres(fitted, max(1, min(count // SHARD, len(fitted) // 32)))
-    sent = rows.sparkSession.sparkContext.broadcast(centres)  # at most SAMPLE / 32 vectors
-
-    def deal(node, copies, vector) -> tuple:
-        near = _matrix(vector) @ sent.value.T
-        return node, copies, vector, np.argsort(-near, axis=1, kind="stable")[:, :OVERLAP].astype(np.int32).tolist()
-
-    dealt = cut_lineage(map_rows(unit, deal, "node long, copies long, vector binary, shards array<int>")
-                        .select("*", F.posexplode("shards").alias("nth", "shard")).drop("shards"))
-    parts = dealt.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / PART).cast("int").alias("parts"))  # a row for each centre
-    own = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    placed = (dealt.join(F.broadcast(parts), "shard")
-              .select("shard", "node", "copies", "vector", (F.col("nth") == 0).alias("query"), own.alias("own"),
-                      F.explode(F.when(F.col("nth") == 0, F.sequence(F.lit(0), F.col("parts") - 1))
-                                .otherwise(F.array(own))).alias("part"))
-              .withColumn("member", F.col("part") == F.col("own")).drop("own"))
-    lists = (placed.groupBy("shard", "part").applyInArrow(_build, "node long, neighbour long")
-             .groupBy("node").agg(F.slice(F.collect_set("neighbour"), 1, 2 * OVERLAP * DEGREE).alias("neighbours")))
-    found = cut_lineage(placed.join(lists, "node", "left").groupBy("shard", "part").applyInArrow(
-        lambda part: _search(part, threshold), "kind int, a long, b long"))
+    found = cut_lineage(pair_cells(nodes, threshold).groupBy("low", "high").applyInArrow(
+        lambda pair: _compare(pair, threshold), "kind int, a long, b long"))
     linked = found.filter(F.col("kind") == _LINKS).groupBy(F.col("a").alias("node")).agg(F.sum("b").alias("links"))
     tied = connected_components(found.filter(F.col("kind") == _EDGE).select("a", "b")).withColumnRenamed("node", "_node")
     return _named(rows, nodes, linked, tied)

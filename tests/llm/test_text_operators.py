@@ -96,6 +96,21 @@ def test_vectors_match_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i for i in range(100, 105))
 
 
+def test_links_across_shards(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "PART", 600)
+    random_ = np.random.default_rng(1)
+    vectors = np.concatenate([random_.normal(size=(4500, 6)), [3, 0, 0, 0, 0, 0] + 0.4 * random_.normal(size=(1500, 6))])
+    frame = spark.createDataFrame([(i, vector.tolist()) for i, vector in enumerate(vectors)], "vec_id long, embedding array<double>")
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    group, before = np.arange(len(near)), None
+    while before is None or (group != before).any():
+        before, group = group, np.where(near, group, len(near)).min(axis=1)
+    found = sorted(embedding_dedup.link_vectors(frame).collect())
+    assert [row.n_links for row in found] == (near.sum(axis=1) - 1).tolist()
+    assert [row.component_id for row in found] == group.tolist()
+
+
 def test_byte_pairs_match_the_library():
     bpe = bpe_automaton.BpeAutomaton(bpe_automaton.read_tokenizer())
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
