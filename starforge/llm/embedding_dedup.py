@@ -72,7 +72,7 @@ class Shards:
         self.parts = np.zeros(len(centres), dtype=int)
         for row in found:
             self.nearest[row["shard"]], self.farthest[row["shard"]] = row["nearest"], row["farthest"]
-            self.parts[row["shard"]] = 1
+            self.parts[row["shard"]] = -(-row["size"] // PART)
         self.shard_of_cell = np.repeat(np.arange(len(centres)), self.parts)
         self.starts = first_cell + np.cumsum(self.parts) - self.parts
 

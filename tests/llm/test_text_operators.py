@@ -111,6 +111,14 @@ def test_links_across_shards(spark, monkeypatch):
     assert [row.component_id for row in found] == group.tolist()
 
 
+def test_no_task_gets_a_whole_large_shard(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "PART", 50)
+    monkeypatch.setattr(embedding_dedup, "SAMPLE", 64)
+    near = 1 + 0.01 * np.random.default_rng(2).normal(size=(600, 4))
+    nodes = spark.createDataFrame([(i, 1, vector.tolist()) for i, vector in enumerate(near)], "node long, copies long, value array<double>")
+    assert max(row["count"] for row in embedding_dedup.pair_cells(nodes, 0.95).groupBy("low", "high").count().collect()) < 200
+
+
 def test_byte_pairs_match_the_library():
     bpe = bpe_automaton.BpeAutomaton(bpe_automaton.read_tokenizer())
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
