@@ -130,9 +130,7 @@ def _classes(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
         & F.exists(value, lambda x: x != 0)
     rows = cut_lineage(vectors.select("vec_id", F.when(usable, value).alias("value"),
                                       F.monotonically_increasing_id().alias("row_id")))
-    usual = rows.filter("value is not null").groupBy(F.size("value").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    size = usual["n"] if usual else 0
-    nodes = (rows.filter(F.size("value") == size).groupBy("value")
+    nodes = (rows.filter("value is not null").groupBy("value")
              .agg(F.min("row_id").alias("node"), F.count(F.lit(1)).alias("copies")))
     return rows, cut_lineage(nodes)
 
@@ -194,8 +192,8 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
 
     Returns vec_id, n_links (other rows linked directly) and component_id (the
     smallest vec_id reachable, its own included), one row for each row.  Vectors
-    that are NULL, empty, zero, of another length than most, or hold NULL or
-    non-finite components link with nothing.  An empty table gives an empty result.
+    of different lengths don't link, and those that are NULL, empty, zero, or hold
+    NULL or non-finite components link with nothing.  An empty table gives an empty result.
     """
     rows, nodes = _classes(vectors)
     if nodes.isEmpty():

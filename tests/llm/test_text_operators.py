@@ -119,6 +119,12 @@ def test_no_task_gets_a_whole_large_shard(spark, monkeypatch):
     assert max(row["count"] for row in embedding_dedup.pair_cells(nodes, 0.95).groupBy("low", "high").count().collect()) < 200
 
 
+def test_vectors_of_each_length_link(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [2.0, 0.0, 0.0]), (5, [1.0, 0.1, 0.0]), (6, [1.0])]
+    found = embedding_dedup.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, found)) == [(1, 1, 1), (2, 1, 1), (3, 2, 3), (4, 2, 3), (5, 2, 3), (6, 0, 6)]
+
+
 def test_byte_pairs_match_the_library():
     bpe = bpe_automaton.BpeAutomaton(bpe_automaton.read_tokenizer())
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
