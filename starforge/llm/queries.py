@@ -10,8 +10,8 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.llm import (bpe_automaton, embedding_dedup, exact_dedup, html_extraction, line_dedup, quality_cnn, simhash,
-                           source_mixing, token_counts)
+from starforge.llm import (bpe_automaton, embedding_dedup, exact_dedup, html_extraction, line_dedup, phrase_mining,
+                           quality_cnn, simhash, source_mixing, token_counts, top_products)
 from starforge.llm.common import map_rows
 from starforge.llm.url_filter import Rule, judge_urls
 from starforge.sources.tables import read_table
@@ -78,3 +78,13 @@ def judge_pages(spark: SparkSession, source_dir: str) -> DataFrame:
 def score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """Probability that each document is of good quality, learned from the labelled ones."""
     return quality_cnn.score_documents(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))
+
+
+def find_top_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five embeddings most like each fiftieth one, by exact inner products of components in 256ths."""
+    return top_products.top_products(read_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def mine_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of two and three words in each language."""
+    return phrase_mining.mine_phrases(read_table(spark, source_dir, "documents"))
