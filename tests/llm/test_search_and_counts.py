@@ -125,7 +125,8 @@ def test_phrases_match_brute_force(spark):
 def test_chunks_give_each_phrase_once():
     text = " ".join(f"w{i * i % 97}" for i in range(3000))
     chunks = list(chunks_of(text, 2))
-    assert len(chunks) > 100 and chunks[5:] == list(chunks_of(text[text.index(chunks[5][0].decode()):], 2))
+    before = sum(len(chunk.split()) - shared for chunk, shared in chunks[:5])
+    assert len(chunks) > 100 and chunks[5:] == list(chunks_of(" ".join(text.split()[before:]), 2))
     starts = [words[i:i + 3] for words, shared in ((chunk.split(), shared) for chunk, shared in chunks) for i in range(len(words) - shared)]
     words = text.encode().split()
     assert starts == [words[i:i + 3] for i in range(3000)]
