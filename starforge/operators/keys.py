@@ -69,3 +69,16 @@ def with_surrogate_key(df: DataFrame, key: str, order_by: Sequence[str], start:
 def next_key(df: DataFrame, key: str) -> DataFrame:
     """One row holding ``max(key) + 1``, or 1 for an empty table."""
     return df.agg((F.coalesce(F.max(key), F.lit(0)) + 1).alias(key))
+
+
+def append_new_values(stored: DataFrame | None, values: DataFrame, key: str, column: str) -> DataFrame:
+    """The distinct ``values`` that ``stored`` lacks, numbered in ascending order after its largest key.
+
+    ``stored`` is None for a table that doesn't exist yet.  NULL is one value.
+    """
+    new, start = values, 1
+    if stored is not None:
+        there = stored.select(F.col(column).alias("_there"))
+        new = values.join(there, F.col(column).eqNullSafe(F.col("_there")), "left_anti")
+        start = next_key(stored, key).first()[0]
+    return with_surrogate_key(new, key, [column], start)

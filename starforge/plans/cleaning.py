@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.operators import checks
@@ -163,6 +163,36 @@ def employee_workload(fact: DataFrame) -> DataFrame:
         F.min("cleaned_on").alias("first_day"), F.max("cleaned_on").alias("last_day"))
 
 
+def late_rooms(schedule: DataFrame, frequency: DataFrame) -> DataFrame:
+    """Per room and frequency: cleaning days, and gaps between them that are longer than the frequency allows.
+
+    ``frequency`` is the most days from one cleaning to the next.  Days are made distinct before they are
+    put in order, so a room has a row for each day at most.  Time before the first and after the last day isn't judged.
+    """
+    days = (schedule.select("room_id", "frequency_id", F.to_date("cleaned_on").alias("day")).na.drop().distinct())
+    order = Window.partitionBy("room_id", "frequency_id").orderBy("day")
+    gaps = days.withColumn("gap", F.date_diff("day", F.lag("day").over(order)))
+    allowed = frequency.select(F.col("frequency_id").alias("_id"), "frequency").distinct()
+    return gaps.join(allowed, F.col("frequency_id") == F.col("_id"), "left").groupBy("room_id", "frequency_id", "frequency").agg(
+        F.count(F.lit(1)).alias("cleaning_days"), F.count(F.when(F.col("gap") > F.col("frequency"), 1)).alias("late_gaps"),
+        F.max("gap").alias("longest_gap"))
+
+
+def skipped_steps(schedule: DataFrame, protocol: DataFrame) -> DataFrame:
+    """Per room and step of the protocol: cleaning days, how many of them lack the step, and when it was last done.
+
+    The report has a row for each room and step, also where the room never had the step.  A protocol has few steps.
+    """
+    days = schedule.select("room_id", "step_id", "cleaned_on").filter("room_id is not null and cleaned_on is not null").distinct()
+    rooms = days.select("room_id", "cleaned_on").distinct().groupBy("room_id").agg(F.count(F.lit(1)).alias("cleaning_days"))
+    done = days.groupBy(F.col("room_id").alias("_room"), F.col("step_id").alias("_step")).agg(
+        F.count(F.lit(1)).alias("_done"), F.max("cleaned_on").alias("last_done"))
+    steps = protocol.select("step_id").na.drop().distinct()
+    return (rooms.crossJoin(steps).join(done, (F.col("room_id") == F.col("_room")) & (F.col("step_id") == F.col("_step")), "left")
+            .select("room_id", "step_id", "cleaning_days",
+                    (F.col("cleaning_days") - F.coalesce("_done", F.lit(0))).alias("skipped_days"), "last_done"))
+
+
 def _counts(spark: SparkSession, written: Mapping[str, str]) -> DataFrame:
     frames = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("table_name"), "row_count") for name, path in written.items()]

@@ -321,7 +321,7 @@ def dimension_key_report(dims: dict[str, DataFrame]) -> DataFrame:
     return checks.primary_key_report(dims, DIMENSION_KEYS)
 
 
-def build_warehouse(spark: SparkSession, store: ReviewStore, store_root: str) -> DataFrame:
+def build_warehouse(spark: SparkSession, store: ReviewStore, target: TableStore) -> DataFrame:
     """Rebuild the eight dimensions and the fact, store them, return their row counts.
 
     Dimensions are written before the fact and all nine versions are
@@ -331,7 +331,6 @@ def build_warehouse(spark: SparkSession, store: ReviewStore, store_root: str) ->
     """
     tables = {name: store.dimension(name) for name in DIMENSIONS}
     tables["fact_table"] = store.fact()
-    target = TableStore(spark, store_root)
     written = target.publish(tables)
     counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(name).alias("table_name"), "row_count") for name, path in written.items()]
@@ -483,11 +482,11 @@ def dimension_keys_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warehouse_build_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_warehouse(spark, ReviewStore(spark, source_dir),
-                           work_folder(spark, "reviews-warehouse", source_dir))
+                           TableStore(spark, work_folder(spark, "reviews-warehouse", source_dir)))
 
 
 def fact_scan_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The stored fact table, read back in full after a warehouse build."""
-    root = work_folder(spark, "reviews-warehouse", source_dir)
-    build_warehouse(spark, ReviewStore(spark, source_dir), root).collect()
-    return TableStore(spark, root).read("fact_table")
+    target = TableStore(spark, work_folder(spark, "reviews-warehouse", source_dir))
+    build_warehouse(spark, ReviewStore(spark, source_dir), target)
+    return target.read("fact_table")
