@@ -268,28 +268,35 @@ def weather_effect_study(fact: DataFrame, temperature: DataFrame, precipitation:
     business mean, its standard error and t statistic, and whether the
     deviation differs from zero at the 5% level (|t| > 1.96).
 
-    Business means are one row per business (partial-aggregated), so the
-    join back is many-to-one and AQE can split the busiest business.
+    All reviews of a day share its weather and whatever else happened that day, so days, not reviews, are the
+    independent observations behind the standard error.  A condition seen on one day has none.
+
+    Reviews are summed by business and day first: the busiest business then has one row for each day.
     """
-    rated = fact.filter(F.col("stars").isNotNull())
-    means = rated.groupBy(F.col("business_id").alias("_b_id")).agg(F.avg("stars").alias("_b_mean"))
-    rows = (_weather(rated.select("business_id", "stars", "date"), temperature, precipitation)
-            .join(means, F.col("business_id") == F.col("_b_id")))
+    sums = [F.sum(name).alias(name) for name in ("n", "stars")]
+    days = (fact.filter(F.col("stars").isNotNull()).groupBy("business_id", "date")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("stars").alias("stars")))
+    means = days.groupBy(F.col("business_id").alias("_b_id")).agg((F.sum("stars") / F.sum("n")).alias("_mean"))
+    adjusted = (days.join(means, F.col("business_id") == F.col("_b_id")).groupBy("date")
+                .agg(*sums, F.sum(F.col("stars") - F.col("n") * F.col("_mean")).alias("dev")))
     conditions = F.array(
         F.struct(F.lit("precipitation").alias("factor"),
                  precipitation_class("precipitation").alias("level")),
         F.struct(F.lit("max_temperature_band").alias("factor"),
                  floor_band("max", 10).cast("string").alias("level")),
     )
-    stacked = rows.select(F.explode(conditions).alias("c"), "stars",
-                          (F.col("stars") - F.col("_b_mean")).alias("_dev"))
-    stats = stacked.groupBy("c.factor", "c.level").agg(
-        F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("avg_stars"),
-        F.avg("_dev").alias("avg_vs_business"), F.stddev_samp("_dev").alias("_sd"))
-    se = F.when(F.col("reviews") >= 2, F.col("_sd") / F.sqrt(F.col("reviews")))
-    t = F.when(se > 0, F.try_divide(F.col("avg_vs_business"), se))
-    return stats.select("factor", "level", F.col("reviews").cast("bigint").alias("reviews"), "avg_stars",
-                        "avg_vs_business", se.alias("std_error"), t.alias("t_stat"),
+    by_day = (_weather(adjusted, temperature, precipitation).select(F.explode(conditions).alias("c"), "date", "n", "stars", "dev")
+              .groupBy("c.factor", "c.level", "date").agg(*sums, F.sum("dev").alias("dev")))
+    n, dev = F.col("n"), F.col("dev")
+    stats = by_day.groupBy("factor", "level").agg(
+        F.sum("n").alias("reviews"), F.sum("stars").alias("_stars"), F.sum("dev").alias("_dev"), F.count(F.lit(1)).alias("_days"),
+        F.sum(dev * dev).alias("_dd"), F.sum(dev * n).alias("_dn"), F.sum(n * n).alias("_nn"))
+    mean = F.col("_dev") / F.col("reviews")
+    spread = F.greatest(F.lit(0.0), F.col("_dd") - 2 * mean * F.col("_dn") + mean * mean * F.col("_nn"))
+    se = F.when(F.col("_days") >= 2, F.sqrt(spread * F.try_divide(F.col("_days"), F.col("_days") - 1)) / F.col("reviews"))
+    t = F.when(se > 0, F.try_divide(mean, se))
+    return stats.select("factor", "level", F.col("reviews").cast("bigint").alias("reviews"), (F.col("_stars") / F.col("reviews")).alias("avg_stars"),
+                        mean.alias("avg_vs_business"), se.alias("std_error"), t.alias("t_stat"),
                         F.coalesce(F.abs(t) > 1.96, F.lit(False)).alias("significant"))
 
 

@@ -81,6 +81,17 @@ def test_hr_refresh_stores_nothing_on_violations(spark, scratch_dir):
     assert clean.stored and {r["violations"] for r in clean.report.collect()} == {0}
 
 
+def test_hr_refresh_job_reports_its_failure(spark, scratch_dir, caplog):
+    from starforge.session import work_folder
+    from starforge.sources.store import TableStore
+    for name, rows in (("clean", BASE), ("broken", [*BASE, BASE[0]])):
+        staging(spark, rows).write.parquet(f"{scratch_dir}/{name}/proj_stg.parquet")
+        report = hr.warehouse_refresh(spark, f"{scratch_dir}/{name}").collect()
+        stored = TableStore(spark, work_folder(spark, "hr-warehouse-outcome", f"{scratch_dir}/{name}")).read("refresh_outcome").collect()
+        assert sorted(row[:3] for row in stored) == sorted(map(tuple, report)) and {row.stored for row in stored} == {name == "clean"}
+    assert [record.getMessage().endswith("violations in job_history") for record in caplog.records if record.levelname == "ERROR"] == [True]
+
+
 def _ods(spark, **overrides):
     base = {
         "complex": ([("C1", "One"), ("C2", "Two")], "complex_id string, complex_name string"),

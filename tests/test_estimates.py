@@ -1,5 +1,6 @@
 """Approximate and statistical reports against brute-force values."""
 
+import datetime
 import math
 import os
 
@@ -62,3 +63,22 @@ def test_effect_study_counts_every_weather_matched_review(spark):
     rows = reviews._stars_weather(store).filter(F.col("stars").isNotNull()).count()
     per_factor = {r[0]: r[1] for r in study.groupBy("factor").agg(F.sum("reviews")).collect()}
     assert per_factor == {"precipitation": rows, "max_temperature_band": rows}
+
+
+def test_effect_study_finds_weather_but_not_the_day(spark):
+    """Made-up reviews: all of a day share a mood; it follows the rain in one set and not in the other."""
+    random, first = np.random.default_rng(8), datetime.date(2020, 1, 1)
+    days = [first + datetime.timedelta(n) for n in range(300)]
+    wet = random.random(300) < 0.5
+    readings = spark.createDataFrame([(day, "0.5" if rain else "0.00", "0") for day, rain in zip(days, wet)],
+                                     "date date, precipitation string, precipitation_normal string")
+    warmth = spark.createDataFrame([(day, 40, 55) for day in days], "date date, min long, max long")
+    for effect in (0.0, 1.0):
+        mood = random.normal(size=300) * 0.5 - effect * wet
+        rows = [(f"b{b}", day, float(b % 3 + m + random.normal() / 5)) for day, m in zip(days, mood) for b in range(20)]
+        study = reviews.weather_effect_study(spark.createDataFrame(rows, "business_id string, date date, stars double"), warmth, readings)
+        found = {row.level: row for row in study.filter("factor = 'precipitation'").collect()}
+        assert found["wet"].significant == found["dry"].significant == bool(effect)
+        own = np.array([row[2] for row in rows]).reshape(300, 20)
+        deviations = (own - own.mean(axis=0)).sum(axis=1)[wet]
+        assert abs(found["wet"].std_error - deviations.std(ddof=1) / np.sqrt(wet.sum()) / 20) < 1e-9
