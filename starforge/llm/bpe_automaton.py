@@ -7,21 +7,23 @@ reached, and an arc w wherever u then v could be read.  What a state inherits is
 kept by reference: after w, all that could follow v when w was made may follow,
 and w may follow wherever u could when w was made.
 
-As an accepted path is unique, a word is encoded by finding the path that spells
-it.  Arcs are looked up in a table that fills as words need them.  Decoding emits
-the arcs' labels.
+An accepted path is unique, and so is that of each beginning of a word.  Words are
+therefore read once from left to right, many at a time: among the tokens that end at a
+place, the one arc that leads on from where it begins gives the state there.  Nothing is tried and
+taken back.  Arcs are looked up in a table that fills as words need them.  Decoding emits the arcs' labels.
 """
 
 from __future__ import annotations
 
-import gc
 import json
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +32,12 @@ from starforge.llm.common import map_rows
 
 #: How the byte-level vocabulary splits text before merging.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Words, word ends, places and arcs that a process remembers, each; together about 300 MB.
-REMEMBERED = 300_000
-#: Letters by which the tokens at a place are remembered.
-WINDOW = 8
-#: Longest word that is read by recursion.
+#: Longest word that is read together with others, in bytes.
 SHORT = 64
+#: Characters of texts, or of new words, that are taken at once; characters of remembered words (about 50 MB with their tokens).
+AT_ONCE, REMEMBERED = 1 << 20, 1 << 21
+#: Places of the transition table; a new transition takes the place of an older one.
+TRANSITIONS = 1 << 20
 _NEVER = 1 << 60
 
 
@@ -46,12 +48,11 @@ def byte_letters() -> dict[str, int]:
     return {chr(byte): byte for byte in plain} | {chr(0x100 + i): byte for i, byte in enumerate(others)}
 
 
-class BpeAutomaton(dict):
-    """Encodes and decodes; as a dictionary, it holds the token ids of words met so far."""
+class BpeAutomaton:
+    """Encodes and decodes texts."""
 
     def __init__(self, tokenizer: str):
         """``tokenizer``: contents of a byte-level BPE tokenizer.json."""
-        super().__init__()
         spec = json.loads(tokenizer)
         letters, ids = byte_letters(), spec["model"]["vocab"]
         self.labels = {i: bytes(map(letters.__getitem__, token)) for token, i in ids.items()}
@@ -63,9 +64,6 @@ class BpeAutomaton(dict):
         self.firsts = {i: ((i, _NEVER),) for i in self.labels}
         self.lasts = dict(self.firsts)
         self.closed: dict[int, dict[int, int]] = {}  # u: {v: the merge after which v no longer follows u}
-        self.arcs: dict[tuple[int, int], bool] = {}
-        self.paths: dict[tuple[int, str], tuple[int, ...] | None] = {}
-        self.starts: dict[str, tuple[tuple[int, int], ...]] = {}
         reached = {i for token, i in ids.items() if len(token) == 1}
         for time, merge in enumerate(spec["model"]["merges"]):
             u, v = (ids[part] for part in (merge.split(" ") if isinstance(merge, str) else merge))
@@ -74,11 +72,21 @@ class BpeAutomaton(dict):
                 self._add_gadget(u, v, w, time)
                 reached.add(w)
         # Words are spelled in letters of one byte each.
-        self.tokens = {self.labels[i].decode("latin-1"): i for i in reached}
-        self.longest = max(map(len, self.tokens))
-        self.trie = ahocorasick.Automaton()
-        for label in self.tokens:
-            self.trie.add_word(label, None)
+        self.matcher = ahocorasick.Automaton()
+        self.lengths = np.zeros(max(self.labels) + 1, dtype=np.int64)
+        for i in reached:
+            self.matcher.add_word(self.labels[i].decode("latin-1"), i)
+            self.lengths[i] = len(self.labels[i])
+        self.matcher.make_automaton()
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all that was remembered of earlier texts."""
+        self.arcs = np.full(TRANSITIONS, -1, dtype=np.int64)
+        self.words = {content: number for number, content in enumerate(self.special)}  # the number of each word
+        self.ends = np.arange(len(self.words) + 1)  # where the tokens of each begin and end
+        self.tokens = np.array(list(self.special.values()), dtype=np.int32)
+        self.remembered = 0
 
     def _add_gadget(self, u: int, v: int, w: int, time: int) -> None:
         closed = self.closed.setdefault(u, {})
@@ -100,95 +108,114 @@ class BpeAutomaton(dict):
                         return False
         return True
 
-    def _arc(self, arc: tuple[int, int]) -> bool:
-        """Look up an arc and put it in the table."""
-        if len(self.arcs) >= REMEMBERED:
-            self.arcs.clear()
-        self.arcs[arc] = found = self._follows(*arc)
-        return found
-
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        letters = word if word.isascii() else word.encode().decode("latin-1")
-        self[word] = found = self._read(None, letters) if len(letters) <= SHORT else tuple(self._spell(letters))
-        return found
-
-    def _read(self, state: int | None, rest: str) -> tuple[int, ...] | None:
-        """The path that spells ``rest`` from the state after a token (None: from the start), if there is one.
-
-        States and rests recur in many words, so most new words need a step or two.
-        """
-        for token, length in self.starts.get(rest[:WINDOW]) or self._starts(rest, 0):
-            if state is not None:
-                arc = state, token
-                open_ = self.arcs.get(arc)
-                if open_ is None:
-                    open_ = self._arc(arc)
-                if not open_:
-                    continue
-            if length == len(rest):
-                return (token,)
-            after = token, rest[length:]
-            path = self.paths.get(after, after)
-            if path is after:
-                if len(self.paths) >= REMEMBERED:
-                    self.paths.clear()
-                path = self.paths[after] = self._read(*after)
-            if path is not None:
-                return token, *path
-        return None
-
-    def _spell(self, word: str) -> list[int]:
-        """The one accepted path that spells ``word``, which can be very long."""
-        if word in self.tokens:
-            return [self.tokens[word]]
-        arcs, starts = self.arcs, self.starts
-        path, ends, at, size, dead, shorter = [], [0], 0, len(word), set(), _NEVER
-        while at < size:
-            ahead = word[at:at + WINDOW]
-            for token, length in starts.get(ahead) or self._starts(word, at):
-                if length >= shorter or dead and at + length in dead:
-                    continue
-                if path:
-                    arc = path[-1], token
-                    open_ = arcs.get(arc)
-                    if open_ is None:
-                        open_ = self._arc(arc)
-                    if not open_:
-                        continue
-                path.append(token)
-                at += length
-                ends.append(at)
-                shorter = _NEVER
-                break
-            else:  # only one path reaches a place, so a place that leads nowhere never does
-                dead.add(ends.pop())
-                path.pop()
-                shorter = at - ends[-1]
-                at = ends[-1]
-        return path
-
-    def _starts(self, word: str, at: int) -> tuple[tuple[int, int], ...]:
-        """Tokens that ``word`` holds at ``at``, and their lengths, longest first."""
-        ahead = word[at:at + self.longest]
-        reach = self.trie.longest_prefix(ahead)
-        found = tuple((self.tokens[ahead[:n]], n) for n in range(reach, 0, -1) if ahead[:n] in self.tokens)
-        if reach < WINDOW:  # what follows the window makes no difference
-            if len(self.starts) >= REMEMBERED:
-                self.starts.clear()
-            self.starts[ahead[:WINDOW]] = found
-        return found
+    def _open(self, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        """Look up arcs in the table, where new ones are entered."""
+        arcs = before << 20 | after
+        places = (arcs * 0x9E3779B1 >> 12) % TRANSITIONS
+        found = self.arcs[places]
+        missing = np.flatnonzero(found >> 1 != arcs)
+        if len(missing):
+            new, of = np.unique(arcs[missing], return_inverse=True)
+            open_ = [self._follows(arc >> 20, arc & (1 << 20) - 1) for arc in new.tolist()]
+            found[missing] = (new << 1 | np.array(open_, dtype=np.int64))[of]
+            self.arcs[places[missing]] = found[missing]
+        return (found & 1).astype(bool)
+
+    def _read(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all ``words``, one after another, and how many each has; none is empty."""
+        letters = [word if word.isascii() else word.encode().decode("latin-1") for word in words]
+        sizes = np.fromiter(map(len, letters), np.int64, len(letters))
+        starts = np.concatenate([[0], np.cumsum(sizes + 1)[:-1]])  # a letter of no token stands between words
+        flat = np.fromiter(chain.from_iterable(self.matcher.iter("\uffff".join(letters))), np.int64).reshape(-1, 2)
+        ends, tokens = flat[:, 0] + 1, flat[:, 1]
+        begins = ends - self.lengths[tokens]
+        at = ends - np.repeat(starts, sizes + 1)[ends - 1]  # letters of the word up to here
+        order = np.argsort(at, kind="stable")
+        ends, begins, tokens, first = ends[order], begins[order], tokens[order], (at == self.lengths[tokens])[order]
+        bounds = np.searchsorted(at[order], np.arange(1, int(sizes.max()) + 2))
+        state = np.zeros(int(starts[-1] + sizes[-1]) + 1, dtype=np.int64)  # the token that ends at each place
+        for low, high in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            whole = first[low:high]
+            fits = low + np.flatnonzero(whole)
+            others = low + np.flatnonzero(~whole)
+            leads = self._open(state[begins[others]], tokens[others])
+            state[ends[fits]] = tokens[fits]
+            state[ends[others[leads]]] = tokens[others[leads]]
+        place, word = starts + sizes, np.arange(len(words))
+        found, owners = [], []
+        while len(word):
+            last = state[place]
+            found.append(last)
+            owners.append(word)
+            place = place - self.lengths[last]
+            on = place > starts[word]
+            place, word = place[on], word[on]
+        owner = np.concatenate(owners[::-1])
+        return np.concatenate(found[::-1])[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=len(words))
+
+    def _read_long(self, word: str) -> np.ndarray:
+        """The tokens of one word of any length."""
+        letters = word.encode().decode("latin-1")
+        state, open_ = np.zeros(len(letters) + 1, dtype=np.int32), {}
+        for last, token in self.matcher.iter(letters):
+            begin = last + 1 - len(self.labels[token])
+            arc = int(state[begin]), token
+            if begin and arc not in open_:
+                if len(open_) >= TRANSITIONS // 8:
+                    open_.clear()
+                open_[arc] = self._follows(*arc)
+            if not begin or open_[arc]:
+                state[last + 1] = token
+        place, path = len(letters), []
+        while place:
+            path.append(state[place])
+            place -= len(self.labels[int(path[-1])])
+        return np.array(path[::-1], dtype=np.int32)
+
+    def _learn(self, words: list[str]) -> None:
+        """Number new words and remember their tokens."""
+        short = [word for word in words if len(word) * 4 <= SHORT or len(word.encode()) <= SHORT]
+        long = sorted(set(words).difference(short)) if len(short) < len(words) else []
+        tokens, counts = [self.tokens], []
+        for begin in range(0, len(short), AT_ONCE // SHORT):
+            found, each = self._read(short[begin:begin + AT_ONCE // SHORT])
+            tokens.append(found.astype(np.int32))
+            counts.append(each)
+        tokens += map(self._read_long, long)
+        counts.append(np.array([len(found) for found in tokens[len(tokens) - len(long):]], dtype=np.int64))
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(counts))])
+        self.tokens = np.concatenate(tokens)
+        self.words.update(zip([*short, *long], range(len(self.words), len(self.words) + len(words)), strict=True))
+        self.remembered += sum(map(len, words))
+
+    def _split(self, text: str) -> list[str]:
+        """Words of ``text``, and its special tokens as they are."""
+        if not self.marks or not self.marks.search(text):
+            return WORDS.findall(text)
+        return [word for i, part in enumerate(self.marks.split(text)) for word in ([part] if i % 2 else WORDS.findall(part))]
+
+    def encode_all(self, texts: list[str | None]) -> Iterator[np.ndarray]:
+        """Token ids of each text in turn; None has none, like an empty text."""
+        begin = 0
+        while begin < len(texts):
+            split, size, end = [], 0, begin
+            while end < len(texts) and size < AT_ONCE:
+                split.append(self._split(texts[end] or ""))
+                size += len(texts[end] or "")
+                end += 1
+            if self.remembered > REMEMBERED:
+                self.forget()
+            self._learn(list(set().union(*split).difference(self.words)))
+            for words in split:
+                numbers = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+                starts, counts = self.ends[numbers], self.ends[numbers + 1] - self.ends[numbers]
+                before = np.cumsum(counts) - counts
+                yield self.tokens[np.repeat(starts - before, counts) + np.arange(counts.sum())]
+            begin = end
 
     def encode(self, text: str | None) -> list[int]:
-        """Token ids of ``text`` (None: of an empty text)."""
-        parts = self.marks.split(text or "") if self.marks else [text or ""]
-        if len(parts) == 1:
-            return list(chain.from_iterable(map(self.__getitem__, WORDS.findall(parts[0]))))
-        ids: list[int] = []
-        for i, part in enumerate(parts):
-            ids += [self.special[part]] if i % 2 else chain.from_iterable(map(self.__getitem__, WORDS.findall(part)))
-        return ids
+        """Token ids of one text."""
+        return next(self.encode_all([text])).tolist()
 
     def decode(self, ids: list[int]) -> str:
         """The labels of ``ids`` in turn; bytes that are no character become U+FFFD."""
@@ -198,10 +225,7 @@ class BpeAutomaton(dict):
 @lru_cache(maxsize=2)
 def automaton(tokenizer: str) -> BpeAutomaton:
     """One automaton for each process and tokenizer."""
-    made = BpeAutomaton(tokenizer)
-    gc.freeze()  # it stays, and what it remembers has no cycles, so the collector needn't come often
-    gc.set_threshold(100_000, 20, 20)
-    return made
+    return BpeAutomaton(tokenizer)
 
 
 def read_tokenizer(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
@@ -214,14 +238,8 @@ def encode_documents(documents: DataFrame, tokenizer: str) -> DataFrame:
     """doc_id and tokens (array of ids) of each whole text; a NULL text has no tokens."""
     sent = documents.sparkSession.sparkContext.broadcast(tokenizer)  # a vocabulary, of fixed size
     return map_rows(documents.select("doc_id", "text"), lambda ids, texts: (
-        ids, [automaton(sent.value).encode(text) for text in texts.to_pylist()]), "doc_id long, tokens array<int>")
-
-
-def decode_documents(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """doc_id and text of each row of ``encode_documents``."""
-    sent = encoded.sparkSession.sparkContext.broadcast(tokenizer)
-    return map_rows(encoded.select("doc_id", "tokens"), lambda ids, tokens: (
-        ids, [automaton(sent.value).decode(row or []) for row in tokens.to_pylist()]), "doc_id long, text string")
+        ids, list(automaton(sent.value).encode_all(texts.to_pylist()))), "doc_id long, tokens array<int>",
+        lambda: automaton(sent.value).forget())
 
 
 def round_trip_digests(documents: DataFrame, tokenizer: str) -> DataFrame:
@@ -234,12 +252,11 @@ def round_trip_digests(documents: DataFrame, tokenizer: str) -> DataFrame:
 
     def digests(ids, texts) -> tuple:
         bpe, counts, id_digests, text_digests = automaton(sent.value), [], [], []
-        for text in texts:
-            tokens = bpe.encode(text.as_py())
+        for tokens in map(np.ndarray.tolist, bpe.encode_all(texts.to_pylist())):
             counts.append(len(tokens))
             id_digests.append(sha256(",".join(map(bpe.names.__getitem__, tokens)).encode()).hexdigest())
             text_digests.append(sha256(bpe.decode(tokens).encode()).hexdigest())
         return ids, counts, id_digests, text_digests
 
     return map_rows(documents.select(F.col("doc_id"), "text"), digests,
-                    "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+                    "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", lambda: automaton(sent.value).forget())
