@@ -22,8 +22,8 @@ from starforge.llm.common import map_rows
 SPACE = "▁"
 #: How much less an unknown character scores than the worst piece.
 UNKNOWN_PENALTY = 10.0
-#: Words whose count a process remembers.
-REMEMBERED = 400_000
+#: Longest word whose count is remembered, and characters of remembered words at most (about 50 MB).
+SHORT, REMEMBERED = 64, 1 << 21
 
 
 class UnigramCounter(dict):
@@ -31,6 +31,7 @@ class UnigramCounter(dict):
 
     def __init__(self, pieces: tuple[tuple[str, float], ...]):
         super().__init__()
+        self.remembered = 0
         self.matcher = ahocorasick.Automaton()
         for piece, score in pieces:
             self.matcher.add_word(piece, (len(piece), score))
@@ -42,11 +43,19 @@ class UnigramCounter(dict):
         self.words = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+" if apart else "(?s).+")
 
     def __missing__(self, word: str) -> tuple[float, int]:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        self[word] = found = self._best_known(word) if self.letters.issuperset(word) else self._best(word)
+        found = self._best_known(word) if self.letters.issuperset(word) else self._best(word)
+        if len(word) <= SHORT:
+            if self.remembered >= REMEMBERED:
+                self.forget()
+            self[word] = found
+            self.remembered += len(word)
         return found
 
+    def forget(self) -> None:
+        """Drop all that was remembered of earlier texts."""
+        self.clear()
+        self.remembered = 0
+
     def _best_known(self, word: str) -> tuple[float, int]:
         """``_best`` of a word whose characters are all pieces, so that none is unknown."""
         scores, counts = [-inf] * len(word) + [0.0], [0] * (len(word) + 1)  # place -1 is the word's start
@@ -118,7 +127,9 @@ def count_tokens(documents: DataFrame, pieces: tuple[tuple[str, float], ...]) ->
     sent = documents.sparkSession.sparkContext.broadcast(pieces)  # a vocabulary, of fixed size
 
     def counts(ids, texts) -> tuple:
-        found = [counter(sent.value).count(text.as_py()) for text in texts]
+        count = counter(sent.value).count  # looked up once: that alone takes as long as counting a short text
+        found = [count(text.as_py()) for text in texts]
         return ids, [n for n, _ in found], [score for _, score in found]
 
-    return map_rows(documents.select("doc_id", "text"), counts, "doc_id long, n_tokens long, score double")
+    return map_rows(documents.select("doc_id", "text"), counts, "doc_id long, n_tokens long, score double",
+                    lambda: counter(sent.value).forget())
