@@ -5,9 +5,9 @@ counts the tags in each.  Article text has many characters for each tag, menus
 and the like have few.  The ratios are smoothed over neighbouring lines with a
 Gaussian, a threshold splits lines into content and the rest, and the content
 lines select the region of the page they lie in: the article that holds most of them,
-or else the smallest region with all of them and all headings.  All text of that region is
-returned, so short paragraphs between long ones stay; blocks that the page itself
-marks as something else (navigation, adverts, forms, comments) never count.
+or else the smallest region with all of them and all headings.  Short paragraphs between long
+ones stay.  Clusters of links go wherever they stand, and so do, outside an article, blocks of short lines before
+or after all content.  Elements and class names that only menus, adverts, forms, comments and the like have never count.
 """
 
 from __future__ import annotations
@@ -23,43 +23,51 @@ from starforge.llm.common import map_rows
 #: Elements without text of the article.
 SKIPPED = frozenset("aside button canvas dialog footer form head iframe input menu nav noscript object select "
                     "script style svg template textarea title".split())
-#: Words in class, id or role that mark such a part.
+#: Words that name such a part in class, id or role.
 MARKS = frozenset("ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent "
-                  "cookie cookies dialog disqus footer masthead menu modal nav navbar navigation newsletter notice "
+                  "cookie cookies dialog disqus footer header masthead menu modal nav navbar navigation newsletter notice "
                   "notification pagination popup promo promotion related replies share sharing sidebar social sponsor "
                   "sponsored subscribe toolbar widget".split())
+#: Words that say no more than where a part is or how it looks; with any other word, a name means something else.
+PLAIN = frozenset("area bar block body bottom box buttons column container content fixed global inner item items left links list "
+                  "main outer page panel primary right row secondary section site sticky text top user wrap wrapper".split())
 #: Elements that begin a new line.
 BLOCKS = frozenset("address article blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 "
                    "h6 header hgroup hr html li main ol p pre search section summary table tbody td tfoot th thead tr "
                    "ul".split()) | SKIPPED
 #: Elements that can be the region to return.
 REGIONS = frozenset("article body center div html main section table tbody td tr".split())
+#: Elements whose links are judged together.
+LISTS = frozenset("dl ol ul".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that end when the next one of their kind begins.
 CLOSED_BY_NEXT = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Part of the content's text that an article must hold to be taken alone.
 MOST = 0.8
+#: Part of a cluster's text that is in links if it is a menu.
+LINKED = 0.5
 _UNFINISHED = re.compile(r"<[/!?a-zA-Z][^<>]*\Z")
 
 
 class LineParser(HTMLParser):
-    """Collects lines: their text, number of tags, region, and whether they are headings."""
+    """Collects lines: their text, number of tags, region, whether they are headings, and characters in links."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int, bool]] = []
+        self.lines: list[tuple[str, int, int, bool, int]] = []
         self.parents: list[tuple[int, bool]] = [(-1, False)]  # of each region, and whether it is an article
-        self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # name, region, skipped
+        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # name, region, skipped, in a link
         self.parts: list[str] = []
-        self.tags = 0
+        self.tags = self.linked = 0
 
     def end_line(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            heading = any(name in HEADINGS for name, _, _ in self.open)
-            self.lines.append((text, self.tags, self.open[-1][1], heading))
+            heading = any(name in HEADINGS for name, *_ in self.open)
+            self.lines.append((text, self.tags, self.open[-1][1], heading, self.linked))
             self.tags = 0
+        self.linked = 0
         self.parts.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -71,18 +79,19 @@ class LineParser(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        _, region, skipped = self.open[-1]
+        _, region, skipped, linked = self.open[-1]
         if not skipped:
-            words = {word for name, value in attrs if name in ("class", "id", "role") and value
-                     for word in re.split(r"[^a-z]+", value.lower())}
+            names = [frozenset(re.findall("[a-z]+", part)) for name, value in attrs if name in ("class", "id", "role") and value
+                     for part in value.lower().split()]
             hidden = any(name == "hidden" for name, _ in attrs)
             in_article = self.parents[region][1]
             skipped = (tag in SKIPPED or hidden or tag == "header" and not in_article
-                       or tag not in ("html", "body", "article", "main") and not MARKS.isdisjoint(words))
-            if tag in REGIONS and not skipped:
-                self.parents.append((region, in_article or tag in ("article", "main") or "main" in words))
+                       or tag not in ("html", "body", "article", "main")
+                       and any(MARKS & words and words <= MARKS | PLAIN and not (in_article and "header" in words) for words in names))
+            if (tag in REGIONS or tag in LISTS) and not skipped:
+                self.parents.append((region, in_article or tag in ("article", "main") or any("main" in words for words in names)))
                 region = len(self.parents) - 1
-        self.open.append((tag, region, skipped))
+        self.open.append((tag, region, skipped, linked or tag == "a"))
 
     def _close_implied(self, tag: str) -> None:
         """A block ends an open paragraph; list items and table cells end the one before."""
@@ -109,6 +118,8 @@ class LineParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.open[-1][2]:
             self.parts.append(data)
+            if self.open[-1][3]:
+                self.linked += len(data.strip())
 
 
 def smoothed(ratios: np.ndarray, sigma: float = 1.0) -> np.ndarray:
@@ -141,27 +152,41 @@ def extract_text(html: str | None) -> str:
     parser.end_line()
     if not parser.lines:
         return ""
-    sizes = np.array([len(text) for text, *_ in parser.lines], dtype=float)
-    ratios = smoothed(sizes / np.maximum(1, [tags for _, tags, *_ in parser.lines]))
-    held, needed = np.zeros(len(parser.parents)), np.zeros(len(parser.parents), dtype=int)
-    for (_, _, region, heading), size, content in zip(parser.lines, sizes, content_lines(ratios), strict=True):
+    texts, tags, regions, headings, linked = zip(*parser.lines, strict=True)
+    sizes = np.array([*map(len, texts)], dtype=float)
+    ratios = sizes / np.maximum(1, tags)
+    near = smoothed(ratios)
+    content = content_lines(near)
+    solid = content & (4 * ratios >= near[content].min())  # a short line beside a long one is smoothed up, but is none itself
+    held, count = np.zeros(len(parser.parents)), np.zeros((4, len(parser.parents)))
+    # By region: lines needed, lines, characters, and characters in links.
+    for size, region, *of_line in zip(sizes * content, regions, solid | headings, np.ones(len(sizes)), sizes, linked, strict=True):
         while region >= 0:
-            held[region] += size * content
-            needed[region] += content or heading
+            held[region] += size
+            count[:, region] += of_line
             region = parser.parents[region][0]
+    needed, lines, characters, links = count
     # Regions are numbered from the outside in: the first article is the outermost, the last region with all lines the smallest.
     articles = (i for i, (_, article) in enumerate(parser.parents) if article and held[i] >= MOST * held[0])
     chosen = next(articles, None)
-    if chosen is None:
+    loose = chosen is None
+    if loose:
         chosen = int(np.flatnonzero(needed == needed[0])[-1])
+    menu = (lines > 1) & (links >= LINKED * characters)
     inside = [region == chosen for region in range(len(held))]
     for region in range(chosen + 1, len(held)):
-        inside[region] = inside[parser.parents[region][0]]
-    return "\n".join(text for text, _, region, _ in parser.lines if inside[region])
+        inside[region] = inside[parser.parents[region][0]] and not menu[region]
+    wanted = np.flatnonzero(solid | headings) if loose else []
+    first, last = (wanted[0], wanted[-1]) if len(wanted) else (0, len(texts))
+    return "\n".join(text for i, (text, region) in enumerate(zip(texts, regions, strict=True))
+                     if inside[region] and (first <= i <= last or region == chosen or not loose))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
-    """page_id, url, text and n_chars of each page, whatever its length; other columns are ignored."""
+    """page_id, url, text and n_chars of each page, whatever its length.
+
+    A repeated row is extracted again; an empty table gives an empty result; other columns are ignored.
+    """
     def extract(ids, urls, pages) -> tuple:
         texts = [extract_text(page.as_py()) for page in pages]
         return ids, urls, texts, list(map(len, texts))

@@ -138,10 +138,22 @@ def test_byte_pairs_match_the_library():
 def test_a_remembered_word_end_hides_no_longer_token():
     bpe = bpe_automaton.BpeAutomaton(bpe_automaton.read_tokenizer())
     library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokens = [label for label in bpe.tokens if len(label) > bpe_automaton.WINDOW and label.isalpha() and label.isascii()]
-    for label in tokens[:3000]:
-        for word in ("qz" + label[:bpe_automaton.WINDOW], "qz" + label):
-            assert bpe.encode(word) == library.encode(word, add_special_tokens=False).ids
+    tokens = [label.decode() for label in bpe.labels.values() if len(label) > 8 and label.isalpha() and label.isascii()]
+    words = [word for label in tokens for word in ("qz" + label[:8], "qz" + label)]
+    assert [found.tolist() for found in bpe.encode_all(words)] == [found.ids for found in library.encode_batch(words, add_special_tokens=False)]
+
+
+def test_texts_without_spaces_are_read_whole_and_not_remembered():
+    bpe, counter = bpe_automaton.BpeAutomaton(bpe_automaton.read_tokenizer()), token_counts.UnigramCounter(token_counts.read_pieces())
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    random.seed(9)
+    texts = ["".join(random.choices("aeinorstlhd中é", k=size)) for size in (15, 16, 17, 63, 64, 65, 3000, 50_000)]
+    assert [found.tolist() for found in bpe.encode_all(texts)] == [found.ids for found in library.encode_batch(texts, add_special_tokens=False)]
+    for text in texts:
+        assert counter.count(text)[0] > 0
+    assert max(map(len, counter)) <= token_counts.SHORT
+    bpe.forget()
+    assert len(bpe.tokens) == len(bpe.words) == len(bpe.special) and bpe.encode(texts[3]) == library.encode(texts[3], add_special_tokens=False).ids
 
 
 def test_unigram_counts_match_the_library():
@@ -188,6 +200,24 @@ def test_text_of_pages_built_of_divs():
     assert html_extraction.extract_text(split).endswith(lines(long * 6, long))
 
 
+SENTENCES = "A long sentence of the text that this page is about. " * 8
+HEADLINES = "".join(f'<li><a href="/{i}">Some headline {i}</a></li>' for i in range(6))
+
+
+@pytest.mark.parametrize("page, kept", [
+    # Made-up pages; LONG stands for a long paragraph, LINKS for a list of headlines.
+    ('<div class="top"><a>Home</a> <a>News</a></div><div><h1>T</h1><p>LONG<p>Yes.<p>LONG</div><div class="bottom">Copyright</div>', ["T", "LONG", "Yes.", "LONG"]),
+    ('<div class="top"><a>Home</a> <a>News</a></div><h1>T</h1><p>LONG</p><p>LONG</p><p>End.</p><div class="bottom">Copyright</div>', ["T", "LONG", "LONG", "End."]),
+    ('<div class="site-header"><h2>My site</h2></div><div><p>LONG</p><p>LONG</p></div><div><h3>Most read</h3>LINKS</div>', ["LONG", "LONG"]),
+    ("<main>LINKS<p>LONG</p><div><a>One more</a><br><div><a>Two more</a></div><p><a>Three</a></div><p>LONG</p></main>", ["LONG", "LONG"]),
+    ('<article><p>LONG<div class="ad-hoc"><p>LONG</div><div class="social-history"><p>LONG</div></article>', ["LONG", "LONG", "LONG"]),
+    ('<article><header><h1>T</h1></header><p>LONG <a>with a link</a></p><ul><li>One</li><li>Two</li></ul></article><div class="comment-list"><p>LONG</div>',
+     ["T", "LONG with a link", "One", "Two"])])
+def test_links_and_edges_go_and_text_stays(page, kept):
+    page = page.replace("LONG", SENTENCES).replace("LINKS", f"<ul>{HEADLINES}</ul>")
+    assert html_extraction.extract_text(f"<body>{page}</body>").split("\n") == [line.replace("LONG", SENTENCES.strip()) for line in kept]
+
+
 def test_url_rules_match_brute_force(spark):
     rules = [url_filter.Rule("block", "x.org", "/a"), url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "com", "/b/")]
     urls = [None, "x.org/a", "http://X.org/abc?q", "http://yx.org/a", "https://s.x.org/b#c", "http://x.org", "http://t.com/b/1", "http://t.com/c"]
