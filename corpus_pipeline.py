@@ -32,8 +32,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, source_dir: str) ->
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """One document of each group with close fingerprints: that with the smallest id."""
-    found = simhash.find_near_copies(docs).filter("kept").select("doc_id", "text_key").distinct()
-    return keep_copies(docs, found.withColumn("copies", F.lit(1)))
+    found = simhash.find_near_copies(docs).filter("kept").select("doc_id", "text_key", F.lit(1).alias("copies"))
+    return keep_copies(docs, found, F.max)  # rows alike in id and text are one document
 
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
