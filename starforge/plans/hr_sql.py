@@ -3,12 +3,11 @@
 Each constant is a complete DuckDB query over the source tables registered
 as views under their own names (``proj_stg``).  Tests run both and compare
 the results as multisets.  The shared prefix ``HR_TABLES`` states the lookups
-in plain SQL: window numbering instead of distributed keys, joins in
-the order the definitions give them.
+in plain SQL: window numbering instead of distributed keys.
 """
 
 HR_TABLES = """
-WITH RECURSIVE
+WITH
 job AS (
   SELECT CAST(row_number() OVER (ORDER BY job_title ASC NULLS LAST) AS INTEGER) AS job_id, job_title
   FROM (SELECT DISTINCT job_title FROM proj_stg) t),
@@ -18,36 +17,12 @@ education_level AS (
 location AS (
   SELECT CAST(row_number() OVER (ORDER BY loc_name ASC NULLS LAST) AS INTEGER) AS loc_id, loc_name
   FROM (SELECT DISTINCT location AS loc_name FROM proj_stg) t),
-state AS (
-  SELECT CAST(row_number() OVER (ORDER BY state_code ASC NULLS LAST, loc_id) AS INTEGER) AS state_id,
-         state_code, loc_id
-  FROM (SELECT DISTINCT s.state AS state_code, l.loc_id
-        FROM proj_stg s JOIN location l ON s.location = l.loc_name) t),
-city AS (
-  SELECT CAST(row_number() OVER (ORDER BY name ASC NULLS LAST, state_id) AS INTEGER) AS city_id,
-         name, state_id
-  FROM (SELECT DISTINCT s.city AS name, st.state_id
-        FROM proj_stg s JOIN state st ON s.state = st.state_code) t),
-address AS (
-  SELECT CAST(row_number() OVER (ORDER BY add_name ASC NULLS LAST, city_id) AS INTEGER) AS add_id,
-         add_name, city_id
-  FROM (SELECT DISTINCT s.address AS add_name, c.city_id
-        FROM proj_stg s JOIN city c ON s.city = c.name) t),
-dept AS (
-  SELECT CAST(row_number() OVER (ORDER BY dname ASC NULLS LAST, add_id) AS INTEGER) AS dept_id,
-         dname, add_id
-  FROM (SELECT DISTINCT s.department_nm AS dname, a.add_id
-        FROM proj_stg s JOIN address a ON s.address = a.add_name) t),
 salary AS (SELECT DISTINCT emp_id, start_dt, salary AS amount FROM proj_stg)
 """
 
 HR_JOB = HR_TABLES + "SELECT job_id, job_title FROM job"
 HR_EDUCATION_LEVEL = HR_TABLES + "SELECT id, level FROM education_level"
 HR_LOCATION = HR_TABLES + "SELECT loc_id, loc_name FROM location"
-HR_STATE = HR_TABLES + "SELECT state_id, state_code, loc_id FROM state"
-HR_CITY = HR_TABLES + "SELECT city_id, name, state_id FROM city"
-HR_ADDRESS = HR_TABLES + "SELECT add_id, add_name, city_id FROM address"
-HR_DEPT = HR_TABLES + "SELECT dept_id, dname, add_id FROM dept"
 HR_SALARY = HR_TABLES + "SELECT * FROM salary"
 
 HR_JOB_INSERT = HR_TABLES + """
@@ -91,10 +66,6 @@ REFERENCE_SQL = {
     "hr_job": HR_JOB,
     "hr_education_level": HR_EDUCATION_LEVEL,
     "hr_location": HR_LOCATION,
-    "hr_state": HR_STATE,
-    "hr_city": HR_CITY,
-    "hr_address": HR_ADDRESS,
-    "hr_dept": HR_DEPT,
     "hr_salary": HR_SALARY,
     "hr_job_insert": HR_JOB_INSERT,
     "hr_job_update": HR_JOB_UPDATE,

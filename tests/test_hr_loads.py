@@ -54,6 +54,21 @@ def test_clean_load_stores_what_passes_all_checks(spark, sheet):
     assert found == {name: n for name, n in aside.items() if n}
 
 
+def test_places(spark, sheet):
+    """Each place is numbered, once for every place of the level above that its sheet rows name."""
+    source, rows = sheet
+    for column, parent, job in (("location", None, hr.location_lookup),
+                                ("state", "location", hr.state_table), ("city", "state", hr.city_table),
+                                ("address", "city", hr.address_table), ("department_nm", "address", hr.dept_table)):
+        found = ({(r[column],) for r in rows} if parent is None else
+                 {(r[column], i) for r in rows if r[parent] is not None for i in ids.get(r[parent], ())})
+        numbered = list(enumerate(sorted(found, key=null_last), 1))
+        same(job(spark, source), [(i, *place) for i, place in numbered])
+        ids = defaultdict(list)
+        for i, place in numbered:
+            ids[place[0]].append(i)
+
+
 def test_lookups_gain_new_values_only(spark, sheet):
     source, rows = sheet
     expected = []
