@@ -26,22 +26,6 @@ def _all_present(columns: Sequence[str]) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
 
 
-def key_violations(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Key values that have a NULL part or occur on more than one row.
-
-    Returns the key columns plus ``occurrences`` (rows with that value).
-    """
-    counted = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("occurrences"))
-    return counted.filter((F.col("occurrences") > 1) | _any_null(keys))
-
-
-def pk_violations(df: DataFrame, keys: Sequence[str], table_name: str) -> DataFrame:
-    """Primary-key report rows: (table_name, key_value, occurrences)."""
-    return key_violations(df, keys).select(
-        F.lit(table_name).alias("table_name"), key_text(*keys).alias("key_value"),
-        F.col("occurrences").cast("bigint").alias("occurrences"))
-
-
 def orphans(child: DataFrame, parent: DataFrame, columns: Sequence[str],
             parent_columns: Sequence[str]) -> DataFrame:
     """Child key values (all parts present) with no parent row, and the rows carrying each.
@@ -55,38 +39,6 @@ def orphans(child: DataFrame, parent: DataFrame, columns: Sequence[str],
     return counted.join(parent_keys, list(columns), "left_anti")
 
 
-def fk_violations(child: DataFrame, parent: DataFrame, columns: Sequence[str],
-                  parent_columns: Sequence[str], table_name: str) -> DataFrame:
-    """Reference report rows: (table_name, column_name, key_value, rows)."""
-    return orphans(child, parent, columns, parent_columns).select(
-        F.lit(table_name).alias("table_name"), F.lit(",".join(columns)).alias("column_name"),
-        key_text(*columns).alias("key_value"), F.col("rows").cast("bigint").alias("rows"))
-
-
-def length_violations(df: DataFrame, column: str, limit: int, table_name: str) -> DataFrame:
-    """Values longer than ``limit`` characters after trailing spaces are removed.
-
-    Returns (table_name, column_name, value, length, occurrences); NULL never breaks.
-    """
-    long_values = df.select(F.col(column).alias("value")).filter(trimmed_length("value") > limit)
-    return (long_values.groupBy("value").agg(F.count(F.lit(1)).alias("occurrences"))
-            .select(F.lit(table_name).alias("table_name"), F.lit(column).alias("column_name"),
-                    "value", trimmed_length("value").cast("int").alias("length"),
-                    F.col("occurrences").cast("bigint").alias("occurrences")))
-
-
-def required_violations(df: DataFrame, column: str) -> DataFrame:
-    """Rows of a required column that are NULL, as one count (0 rows when none)."""
-    return (df.filter(F.col(column).isNull()).agg(F.count(F.lit(1)).alias("rows"))
-            .filter(F.col("rows") > 0))
-
-
-def unique_violations(df: DataFrame, column: str) -> DataFrame:
-    """Non-NULL values of a unique column that occur more than once, with their row counts."""
-    return (df.filter(F.col(column).isNotNull()).groupBy(column)
-            .agg(F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 1))
-
-
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack same-shaped report frames."""
     return reduce(lambda a, b: a.unionByName(b), frames)

@@ -22,11 +22,6 @@ def date_range(df: DataFrame, column: str = "date") -> DataFrame:
     return df.agg(F.min(column).alias("min_date"), F.max(column).alias("max_date"))
 
 
-def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
-    """Rows per group (``count(*)``), as a bigint column called ``name``."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def create_view(df: DataFrame, name: str) -> DataFrame:
     """Name a query without storing its rows: a session view that re-runs the plan when read."""
     df.createOrReplaceTempView(name)

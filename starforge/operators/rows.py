@@ -16,14 +16,6 @@ from pyspark.sql import functions as F
 from starforge.operators.keys import next_key
 
 
-def append_rows(target: DataFrame, rows: DataFrame) -> DataFrame:
-    """INSERT ... SELECT: append ``rows`` by column name; missing columns are NULL."""
-    aligned = rows.select(*[
-        (F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in target.schema.fields])
-    return target.unionByName(aligned)
-
-
 def append_values(target: DataFrame, key: str, values: Sequence[Mapping[str, object]]) -> DataFrame:
     """INSERT ... VALUES under generated keys: the new rows get ``max(key)+1``, ``+2``, ...
 
