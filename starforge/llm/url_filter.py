@@ -81,21 +81,30 @@ def url_keys(host: str, path: str, lengths: Sequence[int]) -> list[str]:
     return [key for _, _, key in sorted(keys, reverse=True)]
 
 
-def build_cascade(pages: DataFrame, keys: set[str], lengths: Sequence[int]) -> list[BloomFilter]:
-    """Filters that tell ``keys`` from all other keys of ``pages``.
+def build_cascades(pages: DataFrame, listed_keys: dict[str, set[str]], lengths: Sequence[int]) -> dict[str, list[BloomFilter]]:
+    """For each verdict, filters that tell its listed keys from all other keys of ``pages``.
 
     The first level's rate is set so that about as many other keys pass it as
-    are listed; those come to the driver and make the next levels.
+    are listed; those come to the driver and make the next levels.  One pass finds them for all verdicts.
     """
     rows = pages.agg(F.count("url")).first()[0]
-    first = BloomFilter(keys, min(0.5, max(1, len(keys)) / max(2, 8 * rows)), 0)
+    firsts = {verdict: BloomFilter(keys, min(0.5, max(1, len(keys)) / max(2, 8 * rows)), 0) for verdict, keys in listed_keys.items()}
 
     def mistaken(urls) -> tuple:
-        return ([*{key for url in urls.to_pylist() for key in url_keys(*split_url(url), lengths)
-                   if key in first and key not in keys}],)
+        keys = {key for url in urls.to_pylist() for key in url_keys(*split_url(url), lengths)}
+        found = [(verdict, key) for verdict, first in firsts.items() for key in keys
+                 if key in first and key not in listed_keys[verdict]]
+        return [verdict for verdict, _ in found], [key for _, key in found]
 
-    others = {row[0] for row in map_rows(pages.select("url"), mistaken, "key string").distinct().collect()}
-    levels, inside, outside = [first], others, set(keys)
+    others: dict[str, set[str]] = {verdict: set() for verdict in listed_keys}
+    for verdict, key in map_rows(pages.select("url"), mistaken, "verdict string, key string").distinct().collect():
+        others[verdict].add(key)
+    return {verdict: _levels(first, listed_keys[verdict], others[verdict]) for verdict, first in firsts.items()}
+
+
+def _levels(first: BloomFilter, keys: set[str], others: set[str]) -> list[BloomFilter]:
+    """``first`` and the levels after it, until no key is mistaken."""
+    levels, inside, outside = [first], others, keys
     while inside:
         levels.append(BloomFilter(inside, 0.5, len(levels)))
         inside, outside = {key for key in outside if key in levels[-1]}, inside
@@ -107,10 +116,11 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], otherwise: str = "allow"
 
     The longest fitting rule decides; without one, rule is NULL and the verdict
     ``otherwise``.  A NULL url, or one without "://", has an empty host and path and fits no rule.
+    A repeated row is judged again; an empty table gives an empty result.
     """
     lengths = sorted({len(rule.path) for rule in rules})
-    cascades = {verdict: build_cascade(pages, {r.host + r.path for r in rules if r.verdict == verdict}, lengths)
-                for verdict in sorted({rule.verdict for rule in rules})}
+    cascades = build_cascades(pages, {verdict: {r.host + r.path for r in rules if r.verdict == verdict}
+                                      for verdict in sorted({rule.verdict for rule in rules})}, lengths)
     sent = pages.sparkSession.sparkContext.broadcast(cascades)  # a few bits for each rule
 
     def judge(ids, urls) -> tuple:
