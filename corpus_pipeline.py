@@ -1,8 +1,8 @@
 """From raw documents to a mixed and tokenized training corpus.
 
 Each stage takes (spark, docs, source_dir) and returns a DataFrame, which is stored
-and read again as the next stage's documents.  ``run`` does that for all stages; what
-they store stays in the shared checkpoint folder.
+and read again as the next stage's documents.  ``run`` does that for all stages; its
+result stays in the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starforge.llm import bpe_automaton, exact_dedup, quality_cnn, simhash, source_mixing
 from starforge.llm.common import keep_copies
 from starforge.session import checkpoint_root
+from starforge.sources.store import TableStore
 from starforge.sources.tables import read_table
 
 
@@ -56,10 +57,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents table."""
-    folder = f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}"
+    """Apply all stages to the folder's documents table.
+
+    Each stage's result is removed once the next one is stored, so at most two copies of the corpus exist.
+    """
+    store = TableStore(spark, f"{checkpoint_root(spark)}/corpus-{uuid.uuid4().hex}")
     docs = read_table(spark, source_dir, "documents")
-    for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, source_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+    for _, stage in STAGES:
+        docs = store.replace("documents", stage(spark, docs, source_dir))
+        store.remove_outdated(["documents"])
     return docs
