@@ -4,6 +4,8 @@ import random
 import re
 from collections import defaultdict
 from hashlib import sha256
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 import xxhash
@@ -104,7 +106,10 @@ def test_all_queries_take_empty_tables(spark, folders):
 
 
 def test_pipeline_keeps_good_texts_once(spark, folders):
-    found = corpus_pipeline.run(spark, folders[0]).collect()
+    tokens = corpus_pipeline.run(spark, folders[0])
+    found = tokens.collect()
+    stored = Path(urlparse(tokens.inputFiles()[0]).path).parent
+    assert list(stored.parent.iterdir()) == [stored]  # no stage's documents are left over
     again = corpus_pipeline.run(spark, folders[0]).collect()
     assert sorted(map(str, found)) == sorted(map(str, again))
     bpe = bpe_automaton.BpeAutomaton(bpe_automaton.read_tokenizer())
