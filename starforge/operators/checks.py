@@ -44,7 +44,7 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-# -- batched reports: one scan per table, one aggregate for all of them ---------
+# -- reports over many tables: values are counted as they are, and only the few to report become text ---------
 
 @dataclass(frozen=True)
 class Reference:
@@ -56,52 +56,25 @@ class Reference:
     parent_columns: tuple[str, ...]
 
 
-def key_identity(columns: Sequence[str]) -> Column:
-    """An exact grouping identity for a key of any types: NULL parts and
-    separators inside values cannot make two different keys collide."""
-    return F.to_json(F.array(*[F.col(c).cast("string") for c in columns]))
-
-
 def primary_key_report(tables: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]]) -> DataFrame:
-    """(table_name, key_value, occurrences) for every NULL or repeated key of every table.
-
-    Each table contributes one narrow projection; all of them are stacked and
-    counted by a single aggregation.
-    """
-    frames = [tables[name].select(F.lit(name).alias("table_name"), key_identity(cols).alias("_id"),
-                                  key_text(*cols).alias("key_value"), _any_null(cols).alias("_null"))
-              for name, cols in keys.items()]
-    return (union_all(frames).groupBy("table_name", "_id", "key_value")
-            .agg(F.count(F.lit(1)).alias("occurrences"), F.max("_null").alias("_null"))
-            .filter((F.col("occurrences") > 1) | F.col("_null"))
-            .select("table_name", "key_value", F.col("occurrences").cast("bigint").alias("occurrences")))
+    """(table_name, key_value, occurrences) for every NULL or repeated key of every table."""
+    return union_all([
+        tables[name].groupBy(*cols).agg(F.count(F.lit(1)).alias("occurrences"))
+        .filter((F.col("occurrences") > 1) | _any_null(cols))
+        .select(F.lit(name).alias("table_name"), key_text(*cols).alias("key_value"), "occurrences")
+        for name, cols in keys.items()])
 
 
 def foreign_key_report(tables: Mapping[str, DataFrame], references: Sequence[Reference]) -> DataFrame:
     """(table_name, column_name, key_value, rows) for child values with no parent row.
 
-    Instead of one anti join per reference, every table is scanned once,
-    emitting its child values and the parent values it offers (tagged by
-    reference).  One aggregation over the stack finds the values seen only
-    as a child.  Child values with a NULL part pass.
+    Child values with a NULL part pass.
     """
-    items: dict[str, list[Column]] = {}
-    for ref in references:
-        label = [F.lit(ref.child).alias("table_name"), F.lit(",".join(ref.columns)).alias("column_name")]
-        items.setdefault(ref.child, []).append(F.struct(
-            *label, key_identity(ref.columns).alias("_id"), key_text(*ref.columns).alias("key_value"),
-            F.lit(True).alias("_child"), _all_present(ref.columns).alias("_present")))
-        items.setdefault(ref.parent, []).append(F.struct(
-            *label, key_identity(ref.parent_columns).alias("_id"),
-            key_text(*ref.parent_columns).alias("key_value"),
-            F.lit(False).alias("_child"), _all_present(ref.parent_columns).alias("_present")))
-    frames = [tables[name].select(F.explode(F.array(*cols)).alias("r")).select("r.*")
-              .filter(F.col("_present")) for name, cols in items.items()]
-    return (union_all(frames).groupBy("table_name", "column_name", "_id", "key_value")
-            .agg(F.sum(F.when(F.col("_child"), 1).otherwise(0)).alias("rows"),
-                 F.max(~F.col("_child")).alias("_has_parent"))
-            .filter((F.col("rows") > 0) & ~F.col("_has_parent"))
-            .select("table_name", "column_name", "key_value", F.col("rows").cast("bigint").alias("rows")))
+    return union_all([
+        orphans(tables[ref.child], tables[ref.parent], ref.columns, ref.parent_columns)
+        .select(F.lit(ref.child).alias("table_name"), F.lit(",".join(ref.columns)).alias("column_name"),
+                key_text(*ref.columns).alias("key_value"), "rows")
+        for ref in references])
 
 
 def length_report(tables: Mapping[str, DataFrame], limits: Mapping[str, Mapping[str, int]]) -> DataFrame:
@@ -110,11 +83,12 @@ def length_report(tables: Mapping[str, DataFrame], limits: Mapping[str, Mapping[
     for name, columns in limits.items():
         if not columns:
             continue
+        long = {c: trimmed_length(F.col(c).cast("string")) > n for c, n in columns.items()}
         cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),
-                                   F.lit(n).alias("_limit")) for c, n in columns.items()])
-        frames.append(tables[name].select(F.lit(name).alias("table_name"), F.explode(cells).alias("r"))
-                      .select("table_name", "r.*")
-                      .filter(trimmed_length("value") > F.col("_limit")))
+                                   over.alias("_long")) for c, over in long.items()])
+        frames.append(tables[name].filter(reduce(lambda a, b: a | b, long.values()))
+                      .select(F.lit(name).alias("table_name"), F.explode(cells).alias("r"))
+                      .select("table_name", "r.*").filter("_long"))
     return (union_all(frames).groupBy("table_name", "column_name", "value")
             .agg(F.count(F.lit(1)).alias("occurrences"))
             .select("table_name", "column_name", "value", trimmed_length("value").cast("int").alias("length"),

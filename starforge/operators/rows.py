@@ -60,3 +60,11 @@ def current_rows(df: DataFrame, end_column: str, year: int = 2100) -> DataFrame:
     """
     c = F.col(end_column)
     return df.filter((c >= F.lit(date(year, 1, 1))) & (c < F.lit(date(year + 1, 1, 1))))
+
+
+def spread(df: DataFrame, *columns: str) -> DataFrame:
+    """Deal the rows out by ``columns`` to as many tasks as a shuffle has, however small they are.
+
+    For rows that the next step multiplies: Spark would merge them into a few tasks by their size before it.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)

@@ -22,10 +22,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starforge.session import checkpoint_root
+
 _CATALOG = "_catalog"
 _CATALOG_SCHEMA = "table_name string, version string, path string, committed_at timestamp, adds_to string"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read back: computed once, read by column, and of a size that Spark knows."""
+    path = f"{checkpoint_root(df.sparkSession)}/starforge/stored/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 class TableStore:
     """Named tables with versions under one root folder."""
 
