@@ -17,6 +17,14 @@ def build_dimension(df: DataFrame, columns: Sequence[str | Column]) -> DataFrame
     return df.select(*columns).distinct()
 
 
+def broadcast_few(df: DataFrame, most: int = 10_000) -> DataFrame:
+    """``df``, marked to be sent to every task of a join if it has at most ``most`` rows.
+
+    For join keys with few values: a shuffle would give all rows of a value to one task.
+    """
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
 def date_range(df: DataFrame, column: str = "date") -> DataFrame:
     """Exactly one row (min_date, max_date); NULLs when there is no value."""
     return df.agg(F.min(column).alias("min_date"), F.max(column).alias("max_date"))

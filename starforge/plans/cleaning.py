@@ -16,7 +16,9 @@ specified); the default joins each building to its own complex.
 Scale notes.  The dimension side of the fact is assembled first: rooms are
 joined to floors, buildings and complexes (all far smaller than the
 schedule), so the large schedule meets each dimension in exactly one join.
-Small dimensions broadcast from their measured size; nothing is forced.
+Small dimensions broadcast from their measured size.  Steps and frequencies have few
+values, each in a large part of the schedule; dealt out by them, the schedule would fill a few
+tasks, so these two are counted first and broadcast if they are small.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starforge.operators import checks
-from starforge.operators.modeling import build_dimension
+from starforge.operators.modeling import broadcast_few, build_dimension
 from starforge.sources.store import TableStore
 from starforge.sources.tables import conform
 from starforge.specs import TableSpec, fk, schema
@@ -137,9 +139,9 @@ def cleaning_fact(ods: Mapping[str, DataFrame], join_complex: bool = True) -> Da
         F.col("spot_id").alias("_s_spot"), F.col("frequency_id").alias("_s_frequency"),
         F.col("room_id").alias("_s_room"), "test_value", "efficiency", "cleaned_on")
     e = ods["employee"].select("employee_id", "first_name", "last_name")
-    p = ods["protocol"].select("step_id", "step_name")
+    p = broadcast_few(ods["protocol"].select("step_id", "step_name"))
     h = ods["hightouchareas"].select("spot_id", "high_touch_area")
-    f = ods["frequency"].select("frequency_id", "frequency")
+    f = broadcast_few(ods["frequency"].select("frequency_id", "frequency"))
     rooms = _room_hierarchy(ods, join_complex)
     return (s.join(e, F.col("_s_employee") == F.col("employee_id"))
             .join(p, F.col("_s_step") == F.col("step_id"))
