@@ -42,6 +42,8 @@ def judge_rows(df: DataFrame, key: Sequence[str], limits: Mapping[str, int] | No
         rows = rows.join(known, same, "left").withColumn("_rule", F.coalesce("_rule", orphan)).select(*columns, "_rows", "_rule")
     if not unique:
         return _verdict(rows, columns, F.when(F.col("_rule").isNull(), F.col("_rows")).otherwise(0))
+    if set(key) == set(columns):  # a distinct row is then the only one of its key
+        return _verdict(rows, columns, F.when(F.col("_rule").isNull(), 1).otherwise(0))
     firsts = (rows.filter("_rule is null").groupBy(*[F.col(name).alias(f"_key_{name}") for name in key])
               .agg(F.min(in_order(columns)).alias("_first")))
     met = rows.join(firsts, reduce(Column.__and__, [F.col(name) == F.col(f"_key_{name}") for name in key]), "left")

@@ -12,7 +12,7 @@ from starforge.operators.cleaning import judge_rows, quarantined, tally
 from starforge.operators.keys import append_new_values
 from starforge.plans.hr import STAGING, TABLES, HrModel, hr_dataset, read_staging
 from starforge.session import work_folder
-from starforge.sources.store import TableStore
+from starforge.sources.store import TableStore, stored
 from starforge.sources.tables import conform
 
 #: References to employees that a row may lose: they become NULL where the manager has no row left.
@@ -31,7 +31,7 @@ def load_clean(spark: SparkSession, staging: DataFrame, store: TableStore) -> Da
     for name, spec in TABLES.items():
         parents = {",".join(ref.columns): (kept[ref.parent], ref.parent_columns) for ref in spec.foreign_keys
                    if (name, ref.columns[0]) not in OPTIONAL}
-        judged[name] = judge_rows(conform(model.table(name), spec), spec.primary_key, spec.max_lengths, parents).checkpoint()
+        judged[name] = stored(judge_rows(conform(model.table(name), spec), spec.primary_key, spec.max_lengths, parents))
         rows = judged[name].filter("kept = 1").select(*spec.columns)
         if (name, "mgr_id") in OPTIONAL:
             staff = (rows if name == "emp" else kept["emp"]).select(F.col("emp_id").alias("_boss"))
