@@ -2,7 +2,7 @@
 
 import os
 
-from starforge.plans import hr, reviews
+from starforge.plans import cleaning, hr, reviews
 from starforge.operators.rows import current_rows
 
 
@@ -33,3 +33,28 @@ def test_scans_read_only_needed_columns(spark):
     review_scan = [line for line in plan.splitlines() if "review.parquet" in line][0]
     assert "ReadSchema: struct<user_id:string,business_id:string,stars:bigint,date:date>" in review_scan
     assert "text:" not in plan and "useful" not in plan
+
+
+def _shuffled(df, column: str) -> list[str]:
+    """The shuffles of the plan that deal rows out by ``column``."""
+    return [line for line in _plan(df).splitlines() if "Exchange hashpartitioning" in line and column in line]
+
+
+def test_managers_of_a_department_are_multiplied_after_the_last_shuffle(spark):
+    model = hr.HrModel(hr.read_staging(spark, _folder()))
+    # Made-up managers, more than there are departments.
+    model.heads = spark.range(200_000).selectExpr("'IT' as department_nm", "cast(id as string) as mgr_id")
+    keys = model.dept_mgr.groupBy("dept_id", "mgr_id").count()
+    assert len(_shuffled(keys, "mgr_id")) == 1 and not _shuffled(keys, "dept_id")
+
+
+def test_a_schedule_is_not_dealt_out_by_its_few_steps_and_frequencies(spark):
+    ods = cleaning.load_ods({name: spark.createDataFrame([], spec.schema) for name, spec in cleaning.ODS.items()})
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = cleaning.cleaning_fact({name: df.repartition(2) for name, df in ods.items()}, join_complex=False)
+        assert _shuffled(fact, "_s_spot")
+        assert not _shuffled(fact, "_s_step") and not _shuffled(fact, "_s_frequency")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
