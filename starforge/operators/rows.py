@@ -68,3 +68,13 @@ def spread(df: DataFrame, *columns: str) -> DataFrame:
     For rows that the next step multiplies: Spark would merge them into a few tasks by their size before it.
     """
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
+
+
+def deal_out(df: DataFrame, *columns: str, each: int = 250_000) -> DataFrame:
+    """Deal a stored table out by ``columns`` to tasks of about ``each`` rows, so a task's memory doesn't grow with the table.
+
+    For a table whose next steps sort or group every row: Spark would merge them into as many tasks as there are cores.
+    The rows are counted first, which reads no column.  Up to ``each`` rows are left as they are.
+    """
+    tasks = -(-df.count() // each)
+    return df.repartition(max(tasks, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))), *columns) if tasks > 1 else df

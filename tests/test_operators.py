@@ -13,7 +13,7 @@ from starforge.operators import checks
 from starforge.operators.graph import ancestors
 from starforge.operators.keys import with_surrogate_key
 from starforge.operators.modeling import date_range
-from starforge.operators.rows import append_values, current_rows, delete_where, update_where
+from starforge.operators.rows import append_values, current_rows, deal_out, delete_where, update_where
 from starforge.sources.store import TableStore
 from starforge.sources.tables import conform
 from starforge.specs import TableSpec, schema
@@ -138,3 +138,11 @@ def test_store_versions_keep_prior_readable(spark, scratch_dir):
     assert store.read("job").collect() == [(1, "b")]
     assert spark.read.parquet(first["job"]).collect() == [(1, "a")]
     assert store.versions("job").count() == 2
+
+
+def test_a_large_table_is_dealt_out_to_tasks_of_bounded_size(spark):
+    rows = spark.range(0, 10_000, numPartitions=1)
+    assert deal_out(rows, "id", each=10_000).rdd.getNumPartitions() == 1
+    dealt = deal_out(rows, "id", each=500)
+    assert dealt.rdd.getNumPartitions() == 20 and dealt.distinct().count() == 10_000
+    assert max(dealt.groupBy(F.spark_partition_id()).count().toPandas()["count"]) < 1_000
