@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from starforge.operators import checks
 from starforge.operators.modeling import broadcast_few, build_dimension
+from starforge.operators.rows import spread
 from starforge.sources.store import TableStore
 from starforge.sources.tables import conform
 from starforge.specs import TableSpec, fk, schema
@@ -159,10 +160,21 @@ def efficiency_by_building(fact: DataFrame) -> DataFrame:
 
 
 def employee_workload(fact: DataFrame) -> DataFrame:
-    """Per employee: distinct transactions and rooms, first and last cleaning day."""
-    return fact.groupBy("employee_id").agg(
-        F.countDistinct("transaction_id").alias("transactions"), F.countDistinct("room_id").alias("rooms"),
-        F.min("cleaned_on").alias("first_day"), F.max("cleaned_on").alias("last_day"))
+    """Per employee: distinct transactions and rooms, first and last cleaning day.
+
+    Each fact row gives its transaction, with the day, and its room.  These are dealt out to all tasks and
+    made distinct there, so no task sorts a large part of the fact and a busy employee is shared by many.
+    """
+    day, none = F.col("cleaned_on"), F.lit(None).cast("string")
+    seen = fact.select("employee_id", F.inline(F.array(
+        F.struct(F.lit("transaction").alias("kind"), F.col("transaction_id").alias("id"), day.alias("day")),
+        F.struct(F.lit("room").alias("kind"), F.col("room_id").alias("id"), none.alias("day")))))
+    distinct = spread(seen, "employee_id", "kind", "id").groupBy("employee_id", "kind", "id").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"))
+    return distinct.groupBy("employee_id").agg(
+        F.count(F.when(F.col("kind") == "transaction", F.col("id"))).alias("transactions"),
+        F.count(F.when(F.col("kind") == "room", F.col("id"))).alias("rooms"),
+        F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"))
 
 
 def late_rooms(schedule: DataFrame, frequency: DataFrame) -> DataFrame:

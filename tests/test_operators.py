@@ -14,6 +14,7 @@ from starforge.operators.graph import ancestors
 from starforge.operators.keys import with_surrogate_key
 from starforge.operators.modeling import date_range
 from starforge.operators.rows import append_values, current_rows, deal_out, delete_where, update_where
+from starforge.plans.cleaning import employee_workload
 from starforge.sources.store import TableStore
 from starforge.sources.tables import conform
 from starforge.specs import TableSpec, schema
@@ -146,3 +147,15 @@ def test_a_large_table_is_dealt_out_to_tasks_of_bounded_size(spark):
     dealt = deal_out(rows, "id", each=500)
     assert dealt.rdd.getNumPartitions() == 20 and dealt.distinct().count() == 10_000
     assert max(dealt.groupBy(F.spark_partition_id()).count().toPandas()["count"]) < 1_000
+
+
+def test_workload_counts_distinct_values_without_copying_the_fact_for_each(spark):
+    # Made-up cleanings, with repeats and NULLs.
+    fact = spark.createDataFrame(
+        [(1, 10, 5, "2020-01-02"), (1, 10, 5, "2020-01-02"), (1, 10, 6, "2020-01-01"), (1, None, 6, "2019-01-01"),
+         (1, 11, None, None), (2, None, None, None), (None, 12, 5, "2021-01-01")],
+        "employee_id bigint, transaction_id bigint, room_id bigint, cleaned_on string")
+    report = employee_workload(fact)
+    assert {tuple(r) for r in report.collect()} == {
+        (1, 2, 2, "2019-01-01", "2020-01-02"), (2, 0, 0, None, None), (None, 1, 1, "2021-01-01", "2021-01-01")}
+    assert "Expand" not in report._jdf.queryExecution().executedPlan().toString()
