@@ -39,6 +39,28 @@ def orphans(child: DataFrame, parent: DataFrame, columns: Sequence[str],
     return counted.join(parent_keys, list(columns), "left_anti")
 
 
+def _split_by_key(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key has a NULL part or is on several rows, and all other rows."""
+    broken = (df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).filter((F.col("_n") > 1) | _any_null(columns))
+              .select(*[F.col(c).alias(f"_b_{c}") for c in columns]))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_b_{c}")) for c in columns])
+    return df.join(broken, same, "left_semi"), df.join(broken, same, "left_anti")
+
+
+def joined_rows_to_check(left: DataFrame, right: DataFrame, on: str, left_key: str, right_key: str) -> DataFrame:
+    """(left_key, right_key) of each row of ``left`` joined with ``right`` whose key can be NULL or repeated.
+
+    For a join that makes far more rows than it reads.  Two of its rows with one key come from two
+    rows of ``right`` with one ``right_key``, or else from one row of ``right``, and so from two
+    rows of ``left`` with one (``on``, ``left_key``).  Both sides are checked for these,
+    and only what breaks there is joined, so a key in the result has all its rows.
+    """
+    broken_right, sound_right = _split_by_key(right, [right_key])
+    broken_left, _ = _split_by_key(left, [on, left_key])
+    return (left.join(broken_right, on).select(left_key, right_key)
+            .unionByName(broken_left.join(sound_right, on).select(left_key, right_key)))
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack same-shaped report frames."""
     return reduce(lambda a, b: a.unionByName(b), frames)

@@ -159,3 +159,18 @@ def test_workload_counts_distinct_values_without_copying_the_fact_for_each(spark
     assert {tuple(r) for r in report.collect()} == {
         (1, 2, 2, "2019-01-01", "2020-01-02"), (2, 0, 0, None, None), (None, 1, 1, "2021-01-01", "2021-01-01")}
     assert "Expand" not in report._jdf.queryExecution().executedPlan().toString()
+
+
+def test_keys_of_a_join_are_checked_on_its_two_sides(spark):
+    # Made-up managers and sites: repeated and missing keys on either side.
+    heads = spark.createDataFrame([("IT", "a"), ("IT", "a"), ("IT", "b"), ("HR", "a"), ("HR", None), ("HR", "c"), (None, "d"),
+                                   ("Law", "e")], "name string, mgr string")
+    sites = spark.createDataFrame([(1, "IT"), (2, "IT"), (2, "HR"), (3, "HR"), (None, "HR"), (4, "Law"), (5, "Law")],
+                                  "dept int, name string")
+    whole, few = heads.join(sites, "name"), checks.joined_rows_to_check(heads, sites, "name", "mgr", "dept")
+
+    def report(rows):
+        return sorted(tuple(r) for r in checks.primary_key_report({"t": rows}, {"t": ("dept", "mgr")}).collect())
+    assert report(few) == report(whole) and len(report(whole)) == 7
+    sound = checks.joined_rows_to_check(heads.filter("name = 'Law'"), sites.filter("name = 'Law'"), "name", "mgr", "dept")
+    assert sound.count() == 0
